@@ -33,9 +33,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     Lineage cuts and job outputs without an explicit path go below it.  The
     setting belongs to the cluster; the library never invents a local one.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
