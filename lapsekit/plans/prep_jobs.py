@@ -28,7 +28,7 @@ def label_encode(spark: SparkSession, data_dir: str, dictionary_path: str | None
 
 def impute_column_mean(spark: SparkSession, data_dir: str, means_path: str | None = None) -> DataFrame:
     """The fourteen predictors coded and mean-filled over all feature rows; writes the means."""
-    prep = P.encode_and_fill(_features(spark, data_dir).withColumn(LABEL, F.col(LABEL)))
+    prep = P.encode_and_fill(_features(spark, data_dir))
     P.means_table(spark, prep.means).write.mode("overwrite").parquet(means_path or scratch_path(spark, "means"))
     return prep.rows.select("row_id", *PREDICTORS, LABEL)
 
@@ -46,10 +46,9 @@ def customer_group_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepared_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coded, mean-filled labelled rows with the hold-out flag."""
-    features = _features(spark, data_dir).filter(F.col(LABEL).isNotNull())
-    prep = P.encode_and_fill(features)
-    return P.train_test_split(prep.rows)
+    """Coded, mean-filled labelled rows (codes and means over all rows) with the hold-out flag."""
+    prep = P.encode_and_fill(_features(spark, data_dir))
+    return P.train_test_split(prep.rows.filter(F.col(LABEL).isNotNull()))
 
 
 def standard_scale(spark: SparkSession, data_dir: str, stats_path: str | None = None) -> DataFrame:
@@ -97,3 +96,15 @@ FROM ({CHURN_FEATURE_BUILD_SQL}) f JOIN ({LABEL_ENCODE_SQL}) e USING (row_id)"""
 IMPUTE_COLUMN_MEAN_SQL = f"""
 WITH x AS ({_CODED})
 SELECT row_id, {', '.join(f'coalesce({c}, (SELECT avg({c}) FROM x)) AS {c}' for c in PREDICTORS)}, churn FROM x"""
+_SPLIT_ROWS = f"""
+SELECT x.*, s.is_test FROM ({IMPUTE_COLUMN_MEAN_SQL}) x JOIN ({TRAIN_TEST_SPLIT_SQL}) s USING (row_id)"""
+STANDARD_SCALE_SQL = f"""
+WITH t AS ({_SPLIT_ROWS}),
+st AS (SELECT {', '.join(f'avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}' for c in PREDICTORS)} FROM t WHERE NOT is_test)
+SELECT row_id, is_test,
+       {', '.join(f'({c} - m_{c}) / CASE WHEN s_{c} = 0 OR s_{c} IS NULL THEN 1 ELSE s_{c} END AS {c}' for c in PREDICTORS)}
+FROM t, st"""
+SAMPLE_INSTANCES_SQL = f"""
+SELECT row_id, CAST(1 AS INTEGER) AS pick_rank FROM ({TRAIN_TEST_SPLIT_SQL}) WHERE is_test
+ORDER BY md5('42:pick:' || CAST(row_id AS VARCHAR)), row_id LIMIT 1"""
+PREPARED_TRAIN_SQL = f"SELECT * FROM ({_SPLIT_ROWS}) WHERE NOT is_test"
