@@ -268,6 +268,7 @@ def _row_features(spec: PanelSpec) -> dict[str, Column]:
         "prev_transaction": F.col("_prev_amt"),
         "transaction_trend": F.col(AMT) - F.col("_prev_amt"),
         "inactive_months": inactive,
+        "days_since_prev": F.datediff(F.col(spec.date), F.col("_prev_date")),
         "transaction_amount_3m_avg": F.col("_avg_short"),
         "transaction_amount_6m_avg": F.col("_avg_long"),
         "is_downgraded": (prev_premium & ~now_premium).cast("int"),
@@ -307,6 +308,7 @@ PANEL_COLUMNS = [
     "prev_transaction",
     "transaction_trend",
     "inactive_months",
+    "days_since_prev",
     "first_transaction",
     "last_transaction_date",
     "days_since_last_txn",
