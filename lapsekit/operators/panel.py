@@ -170,7 +170,7 @@ def _halo_mean(local_sum: str, local_cnt: str, halo: Column, rank: Column, width
     return F.try_divide(F.coalesce(F.col(local_sum), F.lit(0.0)) + part_sum, F.col(local_cnt) + part_cnt)
 
 
-def _chunked(df: DataFrame, spec: PanelSpec, skew: SkewSpec, hot_total) -> DataFrame:
+def chunked(df: DataFrame, spec: PanelSpec, skew: SkewSpec, hot_total) -> DataFrame:
     """Add ``_sub``: cuts a customer-date group into ordered chunks of about ``chunk_rows``.
 
     Cut points are tie values of a hash-selected sample (``xxhash64`` of the tie
@@ -199,10 +199,10 @@ def _chunked(df: DataFrame, spec: PanelSpec, skew: SkewSpec, hot_total) -> DataF
 def _ordered_segmented(df: DataFrame, spec: PanelSpec, skew: SkewSpec, hot_total) -> DataFrame:
     """Ordered features for customers whose history is spread over many chunks."""
     halo_rows = max(spec.long_rows, spec.short_rows, 2) - 1
-    chunked = _chunked(df, spec, skew, hot_total)
+    parts = chunked(df, spec, skew, hot_total)
     w = panel_window(spec, spec.date, "_sub")
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = chunked.withColumns(
+    local = parts.withColumns(
         {
             "_r": F.row_number().over(w),
             "_n_local": F.count(F.lit(1)).over(whole),

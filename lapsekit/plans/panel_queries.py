@@ -15,6 +15,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsekit.operators import point_in_time as pit
 from lapsekit.operators.panel import DEFAULT_SKEW, derive_panel
 from lapsekit.operators.skew import SkewSpec
 from lapsekit.sources.tables import feed
@@ -144,3 +145,28 @@ def monthly_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("raw_amount").alias("amount_sum"),
         F.sum("high_churn_risk").cast("long").alias("high_risk_rows"),
     )
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str, skew: SkewSpec = DEFAULT_SKEW) -> DataFrame:
+    """Leak-free running statistics per record, from the customer's records up to that record."""
+    return pit.point_in_time_features(feed(spark, data_dir), skew=skew)
+
+
+# DuckDB reference SQL over the account_txns view.
+POINT_IN_TIME_FEATURES_SQL = """
+WITH s AS (
+  SELECT row_id, customer_id, date, plan_type,
+         CASE WHEN isnan(transaction_amount) OR isinf(transaction_amount) THEN NULL ELSE transaction_amount END AS amt,
+         CASE WHEN plan_type IS NOT NULL AND row_number() OVER (PARTITION BY customer_id, plan_type
+              ORDER BY date ASC NULLS LAST, row_id) = 1 THEN 1 ELSE 0 END AS first_of_plan
+  FROM account_txns)
+SELECT row_id, customer_id,
+       count(amt) OVER r AS known_amounts_so_far,
+       avg(amt) OVER r AS avg_amount_so_far,
+       coalesce(stddev_samp(amt) OVER r, 0.0) AS std_amount_so_far,
+       CAST(datediff('day', lag(date) OVER o, date) AS INTEGER) AS days_since_prev,
+       CAST(sum(first_of_plan) OVER r AS INTEGER) AS plans_so_far,
+       avg(CASE WHEN plan_type = 'Premium' THEN 1.0 ELSE 0.0 END) OVER r AS premium_share_so_far
+FROM s
+WINDOW o AS (PARTITION BY customer_id ORDER BY date ASC NULLS LAST, row_id),
+       r AS (o ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""

@@ -128,3 +128,15 @@ def test_null_customer_id_fails_with_column_named(spark):
     df = _hand_frame(spark, [(1, None, "2023-01-01", 1.0, "Basic", "2023-01-01", 0)])
     with pytest.raises(Exception, match="customer_id"):
         derive_panel(clean_feed(df)).collect()
+
+
+@pytest.mark.parametrize("name", list(SPLITS))
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_point_in_time_matches_reference_sql(spark, request, folder, name):
+    from lapsekit.operators.point_in_time import point_in_time_features
+
+    data_dir = request.getfixturevalue(folder)
+    got = point_in_time_features(feed(spark, data_dir), skew=SPLITS[name]).toPandas()
+    want = duck(data_dir).execute(pq.POINT_IN_TIME_FEATURES_SQL).fetchdf()
+    problems = frames_equal(got, want, ["row_id"], list(want.columns))
+    assert not problems, "\n".join(problems)
