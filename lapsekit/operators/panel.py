@@ -83,8 +83,8 @@ def customer_aggregates(spec: PanelSpec, windowed: bool) -> dict[str, Column]:
     from these, so one aggregation pass (or one window layer) suffices.
     """
     amt, plan = F.col(spec.amount), F.col(spec.plan)
-    # Windows reject DISTINCT aggregates; a set of plan texts is small per customer.
-    distinct_plans = {"_plan_set": F.collect_set(plan)} if windowed else {"_n_plans": F.count_distinct(plan)}
+    # The distinct plan texts of one customer are a handful of values, so a set
+    # serves both windows (which reject DISTINCT) and grouping (no extra phases).
     return {
         "_n_rows": F.count(F.lit(1)),
         "_known": F.count(amt),
@@ -93,7 +93,7 @@ def customer_aggregates(spec: PanelSpec, windowed: bool) -> dict[str, Column]:
         "_max": F.max(amt),
         "_min": F.min(amt),
         "_mode": F.mode(plan, True),
-        **distinct_plans,
+        "_plan_set": F.collect_set(plan),
         "_premium_raw": F.count(F.when(plan == spec.premium, 1)),
         "_standard_raw": F.count(F.when(plan == spec.standard, 1)),
         "_basic_raw": F.count(F.when(plan == spec.basic, 1)),
@@ -125,7 +125,7 @@ def customer_features(spec: PanelSpec) -> dict[str, Column]:
         "std_transaction_amount": F.when((known > 0) & (n >= 2), sample_sd).otherwise(F.lit(0.0)),
         "max_transaction": F.col("_max"),
         "min_transaction": F.col("_min"),
-        "plan_switch_count": (F.col("_n_plans").cast("int") - 1),
+        "plan_switch_count": F.size("_plan_set").cast("int") - 1,
         "premium_ratio": ratio("_premium_raw", spec.premium),
         "standard_ratio": ratio("_standard_raw", spec.standard),
         "basic_ratio": ratio("_basic_raw", spec.basic),
@@ -178,7 +178,7 @@ def chunked(df: DataFrame, spec: PanelSpec, skew: SkewSpec, hot_total) -> DataFr
     (key, date, _sub) is a contiguous run of the customer's order.
     """
     every = skew.oversample
-    sampled = df.filter(F.pmod(F.xxhash64(spec.tie), sample_modulus(skew, hot_total)) == 0)
+    sampled = df.filter(F.pmod(F.xxhash64(spec.tie), F.lit(sample_modulus(skew, hot_total))) == 0)
     cuts = (
         sampled.groupBy(spec.key, spec.date)
         .agg(F.sort_array(F.collect_list(spec.tie)).alias("_sample"))
@@ -371,7 +371,6 @@ def derive_panel(
     whole = panel_window(spec).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     agg = customer_aggregates(spec, windowed=True)
     plain = ordinary.withColumns({k: v.over(whole) for k, v in agg.items()})
-    plain = plain.withColumn("_n_plans", F.size("_plan_set"))
     plain = plain.withColumns(customer_features(spec)).withColumns(_fill(spec))
     result = _finish(_ordered_plain(plain, spec), spec)
     if hot is None:

@@ -4,15 +4,17 @@ One customer (a corporate account, a test account, a bot) can hold a large
 share of all records.  Work that must see a customer's rows in order would put
 all of them in one task.  The helpers here find such keys with a map-side
 pre-aggregated count and return them as a table whose size has a proven bound,
-so it can be broadcast safely.
+so it can be broadcast safely; when no key is hot, the split path is skipped altogether.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 @dataclass(frozen=True)
@@ -39,34 +41,41 @@ class SkewSpec:
 NO_SPLIT = SkewSpec(min_hot_rows=None)
 
 
-def hot_counts(rows: DataFrame, key: str, spec: SkewSpec) -> DataFrame:
-    """(key, _rows) for keys above the effective hot threshold (at most ``max_hot_keys`` rows)."""
+def hot_counts(rows: DataFrame, key: str, spec: SkewSpec) -> list[tuple]:
+    """(key, rows) of the keys above the effective hot threshold: at most ``max_hot_keys`` pairs.
+
+    Two small jobs: the total row count, then a map-side combined count per
+    key filtered by the threshold.  Only the bounded result reaches the driver.
+    """
+    total = rows.count()
+    threshold = max(spec.min_hot_rows, math.ceil(total / spec.max_hot_keys))
     counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.select(F.sum("_rows")).scalar()
-    threshold = F.greatest(F.lit(spec.min_hot_rows), F.ceil(total / F.lit(spec.max_hot_keys)))
-    return counts.filter(F.col("_rows") > threshold)
+    return [(r[key], r["_rows"]) for r in counts.filter(F.col("_rows") > threshold).collect()]
 
 
 @dataclass
 class HotSplit:
-    """Rows of ordinary keys, rows of hot keys, and the hot rows' total as a scalar column."""
+    """Rows of ordinary keys, rows of hot keys (None when no key is hot), and the hot rows' total."""
 
     ordinary: DataFrame
     hot: DataFrame | None
-    hot_total: object = None
+    hot_total: int = 0
 
 
 def split_hot(rows: DataFrame, key: str, spec: SkewSpec) -> HotSplit:
-    """Split rows by key heat.  The key table is broadcast; its size is bounded by construction."""
+    """Split rows by key heat.  The hot-key table is broadcast; its size is bounded by construction."""
     if spec.min_hot_rows is None:
         return HotSplit(rows, None)
-    counts = hot_counts(rows, key, spec)
-    hot = F.broadcast(counts.select(key))
-    total = counts.select(F.coalesce(F.sum("_rows"), F.lit(0))).scalar()
-    return HotSplit(rows.join(hot, key, "left_anti"), rows.join(hot, key, "left_semi"), total)
+    hot = hot_counts(rows, key, spec)
+    if not hot:
+        return HotSplit(rows, None)
+    key_type = rows.schema[key].dataType
+    keys = rows.sparkSession.createDataFrame([(k,) for k, _ in hot], T.StructType([T.StructField(key, key_type)]))
+    table = F.broadcast(keys)
+    return HotSplit(rows.join(table, key, "left_anti"), rows.join(table, key, "left_semi"), sum(n for _, n in hot))
 
 
-def sample_modulus(spec: SkewSpec, hot_total) -> "F.Column":
+def sample_modulus(spec: SkewSpec, hot_total: int) -> int:
     """Keep one row in M for cut points: ``oversample`` per chunk, never above ``max_samples``."""
     per_chunk = max(1, spec.chunk_rows // spec.oversample)
-    return F.greatest(F.lit(per_chunk), F.ceil(hot_total / F.lit(spec.max_samples))).cast("long")
+    return max(per_chunk, math.ceil(hot_total / spec.max_samples))
