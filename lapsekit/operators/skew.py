@@ -22,7 +22,7 @@ class SkewSpec:
     """How per-customer work treats very large customers.
 
     ``min_hot_rows``: a customer with more rows than this is handled by the
-    split path.  The effective threshold is ``max(min_hot_rows, total_rows /
+    split path (the default is what one task windows comfortably in memory).  The effective threshold is ``max(min_hot_rows, total_rows /
     max_hot_keys)``, so at most ``max_hot_keys`` customers can ever be hot:
     that is the size bound of the broadcast key table.
     ``chunk_rows``: target size of the ordered chunks a hot customer's history
@@ -31,7 +31,7 @@ class SkewSpec:
     ``None`` for ``min_hot_rows`` turns the split off.
     """
 
-    min_hot_rows: int | None = 2000
+    min_hot_rows: int | None = 1_000_000
     max_hot_keys: int = 100_000
     chunk_rows: int = 1_000_000
     oversample: int = 8
