@@ -34,9 +34,21 @@ def build_feature_table(
     output_path: str,
     spec: PanelSpec = DEFAULT_SPEC,
     skew: SkewSpec = DEFAULT_SKEW,
+    fmt: str = "parquet",
 ) -> DataFrame:
-    """Write the feature table to ``output_path`` (replacing any earlier one) and return it read back."""
-    feature_table(rows, spec, skew).write.mode("overwrite").parquet(output_path)
+    """Write the feature table to ``output_path`` (replacing any earlier one) and return it read back.
+
+    ``fmt`` is ``parquet`` (typed, the default) or ``csv`` (with a header line).
+    """
+    table = feature_table(rows, spec, skew)
+    if fmt == "csv":
+        # Keep text exact: customer ids may carry leading or trailing spaces.
+        exact = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        table.write.mode("overwrite").options(**exact).csv(output_path)
+        return spark.read.schema(table.schema).options(**exact).csv(output_path)
+    if fmt != "parquet":
+        raise ValueError(f"unsupported feature table format {fmt!r}; use 'parquet' or 'csv'")
+    table.write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path)
 
 
