@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lapsekit.functions import finite_or_null, order_key
 from lapsekit.operators import quality
-from lapsekit.operators.panel import customer_profile
+from lapsekit.operators.panel import DEFAULT_SKEW, customer_profile
+from lapsekit.operators.skew import SkewSpec
 from lapsekit.sources.tables import feed, plan_catalog, raw_feed
 
 
@@ -122,6 +123,24 @@ def churn_rate_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("churn_rate", F.try_divide(F.col("churned").cast("double"), F.col("labelled").cast("double")))
 
 
+def customer_concentration(
+    spark: SparkSession, data_dir: str, min_share: float = 0.01, skew: SkewSpec = DEFAULT_SKEW
+) -> DataFrame:
+    """Customers holding at least ``min_share`` of all records, and whether per-customer work splits them.
+
+    ``split`` is true when the customer has more records than the effective
+    hot threshold of ``skew``, so its ordered features are computed in chunks.
+    At most 1 / ``min_share`` customers can qualify.
+    """
+    counts = raw_feed(spark, data_dir).groupBy("customer_id").agg(F.count(F.lit(1)).alias("rows"))
+    total = counts.select(F.sum("rows")).scalar()
+    floor = skew.min_hot_rows if skew.min_hot_rows is not None else None
+    threshold = F.greatest(F.lit(floor), F.ceil(total / F.lit(skew.max_hot_keys))) if floor is not None else None
+    out = counts.withColumn("share", F.col("rows") / total).filter(F.col("share") >= min_share)
+    split = (F.col("rows") > threshold) if threshold is not None else F.lit(False)
+    return out.select("customer_id", "rows", "share", split.alias("split"))
+
+
 # DuckDB reference SQL over the account_txns and plan_catalog views.
 _FINITE = "CASE WHEN isnan(transaction_amount) OR isinf(transaction_amount) THEN NULL ELSE transaction_amount END"
 DEDUPE_REDELIVERED_ROWS_SQL = """
@@ -194,3 +213,8 @@ MONTHLY_ACTIVITY_SUMMARY_SQL_TEMPLATE = """
 SELECT CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS rows, count(DISTINCT customer_id) AS customers,
        sum(raw_amount) AS amount_sum, CAST(sum(high_churn_risk) AS BIGINT) AS high_risk_rows
 FROM ({panel}) WHERE date IS NOT NULL GROUP BY 1"""
+CUSTOMER_CONCENTRATION_SQL = """
+SELECT customer_id, count(*) AS rows, count(*) / (SELECT count(*) FROM account_txns) AS share,
+       count(*) > greatest(1000000, ceil((SELECT count(*) FROM account_txns) / 100000.0)) AS split
+FROM account_txns GROUP BY customer_id
+HAVING count(*) / (SELECT count(*) FROM account_txns) >= 0.01"""

@@ -24,6 +24,7 @@ CASES = [
     (rq.panel_quality_report, rq.PANEL_QUALITY_REPORT_SQL, ["check"]),
     (rq.customer_spend_profile, rq.CUSTOMER_SPEND_PROFILE_SQL_TEMPLATE.format(panel=pq.PANEL_SQL), ["customer_id"]),
     (rq.churn_rate_by_plan, rq.CHURN_RATE_BY_PLAN_SQL_TEMPLATE.format(panel=pq.PANEL_SQL), ["last_plan"]),
+    (rq.customer_concentration, rq.CUSTOMER_CONCENTRATION_SQL, ["customer_id"]),
     (pq.monthly_plan_moves, rq.MONTHLY_PLAN_MOVES_SQL_TEMPLATE.format(panel=pq.PANEL_SQL), ["month"]),
     (pq.monthly_activity_summary, rq.MONTHLY_ACTIVITY_SUMMARY_SQL_TEMPLATE.format(panel=pq.PANEL_SQL), ["month"]),
 ]
