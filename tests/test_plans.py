@@ -24,3 +24,14 @@ def test_feature_job_has_one_exchange_and_no_python(spark, sf001):
 def test_feature_scan_reads_only_needed_columns(spark, sf001):
     plan = pq.transaction_amount_3m_avg(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "plan_type" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_top_k_limits_each_partition_before_the_shuffle(spark, sf001):
+    from lapsekit.plans import score_queries as sq
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(sq.top_churn_risk_customers(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "WindowGroupLimit" in plan and "Partial" in plan
