@@ -6,6 +6,7 @@ from lapsekit.functions.columns import (
     order_key,
     safe_divide,
     spend_level,
+    utc_date,
     whole_days,
 )
 
@@ -15,5 +16,6 @@ __all__ = [
     "order_key",
     "safe_divide",
     "spend_level",
+    "utc_date",
     "whole_days",
 ]

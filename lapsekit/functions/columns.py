@@ -48,3 +48,8 @@ def md5_rank_key(seed: int | str, *parts: str | Column) -> Column:
     """Lower-case hex MD5 of '<seed>:<part>:...' - a seeded, partitioning-free sort key."""
     pieces = [F.lit(str(seed))] + [_col(p).cast("string") for p in parts]
     return F.md5(F.concat_ws(":", *pieces))
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.to_date(F.to_utc_timestamp(_col(ts), F.current_timezone()))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsekit.functions import finite_or_null, order_key
+from lapsekit.functions import finite_or_null, order_key, utc_date
 from lapsekit.operators import quality
 from lapsekit.operators.panel import DEFAULT_SKEW, customer_profile
 from lapsekit.operators.skew import SkewSpec
@@ -34,7 +34,7 @@ def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_rows_by_file(spark: SparkSession, data_dir: str, lateness_days: int = 7) -> DataFrame:
     """Per extract file: rows, rows without date, rows landing more than ``lateness_days`` late, worst delay."""
     df = raw_feed(spark, data_dir)
-    delay = F.datediff(F.to_date(F.col("loaded_at")), F.col("date"))
+    delay = F.datediff(utc_date("loaded_at"), F.col("date"))
     return df.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("date").isNull(), 1)).alias("null_date_rows"),
@@ -152,8 +152,8 @@ SELECT customer_id, count(*) FILTER (WHERE churn = 0) AS zero_rows, count(*) FIL
 FROM account_txns GROUP BY customer_id HAVING zero_rows > 0 AND one_rows > 0"""
 LATE_ROWS_BY_FILE_SQL = """
 SELECT source_file, count(*) AS rows, count(*) FILTER (WHERE date IS NULL) AS null_date_rows,
-       count(*) FILTER (WHERE datediff('day', date, CAST(loaded_at AS DATE)) > 7) AS late_rows,
-       CAST(max(datediff('day', date, CAST(loaded_at AS DATE))) AS INTEGER) AS max_delay_days
+       count(*) FILTER (WHERE datediff('day', date, CAST(timezone('UTC', loaded_at) AS DATE)) > 7) AS late_rows,
+       CAST(max(datediff('day', date, CAST(timezone('UTC', loaded_at) AS DATE))) AS INTEGER) AS max_delay_days
 FROM account_txns GROUP BY source_file"""
 UNKNOWN_PLAN_VALUES_SQL = """
 SELECT t.plan_type, t.rows, t.customers, c.plan_type AS suggested_plan FROM (

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsekit.functions import utc_date
 from lapsekit.schemas import MODEL_SCORES
 from lapsekit.streaming.store import VersionedTable
 
@@ -19,7 +20,7 @@ def run_daily_accuracy(spark: SparkSession, source_dir: str, state_dir: str, fil
     stream = spark.readStream.schema(MODEL_SCORES).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     daily = (
         stream.filter(F.col("label").isNotNull())
-        .groupBy("model_name", F.to_date("scored_at").alias("day"))
+        .groupBy("model_name", utc_date("scored_at").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count(F.when(F.col("prediction") == F.col("label"), 1)).alias("correct"),
