@@ -9,6 +9,7 @@ from lapsekit.functions import finite_or_null, order_key, utc_date
 from lapsekit.operators import quality
 from lapsekit.operators.panel import DEFAULT_SKEW, customer_profile
 from lapsekit.operators.skew import SkewSpec
+from lapsekit.session import scratch_path
 from lapsekit.sources.tables import feed, plan_catalog, raw_feed
 
 
@@ -18,12 +19,10 @@ def dedupe_redelivered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panel_quality_report(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Rows failing each data-quality check; written as a table when ``output_path`` is given."""
-    report = quality.quality_checks(raw_feed(spark, data_dir))
-    if output_path:
-        report.coalesce(1).write.mode("overwrite").parquet(output_path)
-        return spark.read.parquet(output_path)
-    return report
+    """Rows failing each data-quality check, written as a table to ``output_path`` (or a fresh folder)."""
+    output_path = output_path or scratch_path(spark, "quality_report")
+    quality.quality_checks(raw_feed(spark, data_dir)).coalesce(1).write.mode("overwrite").parquet(output_path)
+    return spark.read.parquet(output_path)
 
 
 def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsekit.operators import metrics as M
+from lapsekit.session import scratch_path
 from lapsekit.sources.tables import model_scores
 
 GROUP = ["model_name"]
@@ -54,10 +55,10 @@ def write_metrics_documents(docs: DataFrame, path: str) -> None:
 
 
 def metrics_json_export(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Metrics documents per model, written as one JSON file each when ``output_path`` is given."""
+    """Metrics documents per model, each written as one JSON file below ``output_path`` (or a fresh folder)."""
+    output_path = output_path or scratch_path(spark, "metrics_json")
     docs = metrics_documents(model_scores(spark, data_dir))
-    if output_path:
-        write_metrics_documents(docs.select("model_name", F.col("metrics_json").alias("value")), output_path)
+    write_metrics_documents(docs.select("model_name", F.col("metrics_json").alias("value")), output_path)
     return docs
 
 

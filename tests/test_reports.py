@@ -80,3 +80,17 @@ def test_approximate_reports_within_bounds(spark, sf001):
             exact_rank = math.ceil(p * len(amounts))
             ranks = [i + 1 for i, a in enumerate(amounts) if a == v]
             assert ranks and min(abs(k - exact_rank) for k in ranks) <= max(1, 0.001 * len(amounts))
+
+
+def test_metrics_json_files_per_model(spark, sf001, tmp_path):
+    out = str(tmp_path / "metrics")
+    docs = {r["model_name"]: json.loads(r["metrics_json"]) for r in sq.metrics_json_export(spark, sf001, out).collect()}
+    names = {r["model_name"] for r in sq.accuracy(spark, sf001).collect()}
+    assert set(docs) == names
+    import os
+
+    for name, doc in docs.items():
+        files = [f for f in os.listdir(os.path.join(out, f"model_name={name}")) if f.startswith("part-")]
+        assert len(files) == 1
+        assert {"accuracy", "macro avg", "weighted avg", "f1_score"} <= set(doc)
+        assert doc["macro avg"]["support"] == sum(doc[c]["support"] for c in ("0.0", "1.0") if c in doc)
