@@ -44,12 +44,17 @@ NO_SPLIT = SkewSpec(min_hot_rows=None)
 def hot_counts(rows: DataFrame, key: str, spec: SkewSpec) -> list[tuple]:
     """(key, rows) of the keys above the effective hot threshold: at most ``max_hot_keys`` pairs.
 
-    Two small jobs: the total row count, then a map-side combined count per
-    key filtered by the threshold.  Only the bounded result reaches the driver.
+    One map-side combined count per key gives the total and the largest
+    count; only when the largest count crosses the threshold does a second
+    job collect the keys above it.  Only bounded results reach the driver.
     """
-    total = rows.count()
-    threshold = max(spec.min_hot_rows, math.ceil(total / spec.max_hot_keys))
     counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    summary = counts.agg(F.sum("_rows").alias("total"), F.max("_rows").alias("top")).first()
+    if not summary["total"]:
+        return []
+    threshold = max(spec.min_hot_rows, math.ceil(summary["total"] / spec.max_hot_keys))
+    if summary["top"] <= threshold:
+        return []
     return [(r[key], r["_rows"]) for r in counts.filter(F.col("_rows") > threshold).collect()]
 
 
