@@ -67,3 +67,33 @@ def test_group_split_keeps_customers_whole(spark, sf0001):
     assert mixed.count() == 0
     customers = df.select("customer_id").distinct().count()
     assert df.filter("is_test").select("customer_id").distinct().count() == math.ceil(0.2 * customers)
+
+
+def test_approx_profile_edges_within_rank_bound(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from lapsekit.operators import explain as X
+
+    train = PJ.prepared_split(spark, sf0001).filter(~F.col("is_test")).cache()
+    n = train.count()
+    approx = XJ.approx_quartile_profile(spark, sf0001)
+    edges = {}
+    for r in approx.collect():
+        for e in (r["lower"], r["upper"]):
+            if e is not None:
+                edges.setdefault(r["feature"], set()).add(e)
+    for feature, found in edges.items():
+        values = sorted(v[0] for v in train.select(feature).collect())
+        exact = []
+        for q in (0.25, 0.5, 0.75):
+            pos = q * (n - 1)
+            lo, hi = values[math.floor(pos)], values[math.ceil(pos)]
+            exact.append((pos, lo + (hi - lo) * (pos - math.floor(pos))))
+        for e in found:
+            ranks = [i for i, v in enumerate(values) if v == e]
+            assert ranks, (feature, e)
+            assert min(min(abs(k - pos) for k in ranks) for pos, _ in exact) <= max(1, 0.001 * n), (feature, e)
+    # Statistics are exact for the returned edges.
+    rebuilt = X.profile_from_edges(train, X.approx_quartile_edges(train))
+    got = {(r["feature"], r["bin"]): r["rows"] for r in approx.collect()}
+    assert got == {(r["feature"], r["bin"]): r["rows"] for r in rebuilt.collect()}
