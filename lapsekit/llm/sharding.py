@@ -26,6 +26,7 @@ from lapsekit.llm.tables import corpus_table, keyed_texts
 from lapsekit.session import scratch_path
 
 RECORD_OVERHEAD = 16
+MAX_BROADCAST_BUCKETS = 1_000_000
 
 
 def record_bytes(text: str | Column) -> Column:
@@ -87,6 +88,8 @@ def write_shuffled_shards(
         written.groupBy("shard", "bucket").count()
         .select("shard", "bucket", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start"))
     )
+    if n_shards * per_shard <= MAX_BROADCAST_BUCKETS:  # one short row a bucket; beyond that both sides are shuffled
+        starts = F.broadcast(starts)
     return written.join(starts, ["shard", "bucket"]).select(
         "shard", (F.col("start") + F.col("position")).alias("slot"), "record"
     )
