@@ -198,6 +198,17 @@ def score_texts(docs: DataFrame, index: ExampleIndex, id_col: str = "doc_id", te
     return texts.mapInPandas(score, f"doc_id {id_type}, score double, evidence array<long>")
 
 
+def toxic_score(spark: SparkSession, index: ExampleIndex, text_col: str = "text") -> Column:
+    """The score alone, as a column, for filters that keep the rows as they are."""
+    shared = spark.sparkContext.broadcast(index)
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series([shared.value.score(t)[0] for t in texts], dtype="float64")
+
+    return score(F.coalesce(F.col(text_col), F.lit("")))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from the labelled ones outside the held-out fifth."""
     docs = corpus_table(spark, data_dir, "documents")
