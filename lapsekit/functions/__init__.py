@@ -7,7 +7,6 @@ from lapsekit.functions.columns import (
     safe_divide,
     spend_level,
     utc_date,
-    whole_days,
 )
 
 __all__ = [
@@ -17,5 +16,4 @@ __all__ = [
     "safe_divide",
     "spend_level",
     "utc_date",
-    "whole_days",
 ]

@@ -25,11 +25,6 @@ def safe_divide(num: str | Column, den: str | Column) -> Column:
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
 
 
-def whole_days(start: str | Column, end: str | Column) -> Column:
-    """Whole days from ``start`` to ``end`` (negative when end is earlier)."""
-    return F.datediff(_col(end), _col(start))
-
-
 def spend_level(running_total: str | Column, width: float = 100.0, top: int = 32) -> Column:
     """Right-closed spend bins: (0, w] is 0, (w, 2w] is 1, ... capped at ``top``.
 

@@ -39,7 +39,12 @@ def bin_shares(rows: DataFrame, profile: DataFrame, period: str = "month", featu
 
 def stability_index(shares: DataFrame, profile: DataFrame, period: str = "month") -> DataFrame:
     """(period, feature, rows, psi): population stability index against the training shares."""
-    expected = profile.select("feature", "bin", F.col("freq").alias("expected"))
+    # Bins that held no training row count too: rows there are the strongest drift.
+    expected = (
+        profile.select("feature", "bin", F.col("freq").alias("expected"))
+        .unionByName(shares.select("feature", "bin", F.lit(0.0).alias("expected")).distinct())
+        .groupBy("feature", "bin").agg(F.max("expected").alias("expected"))
+    )
     cells = shares.groupBy(period, "feature").agg(F.sum("rows").alias("rows")).join(
         F.broadcast(expected), "feature"
     )

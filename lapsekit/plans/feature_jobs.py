@@ -28,6 +28,21 @@ def feature_table(rows: DataFrame, spec: PanelSpec = DEFAULT_SPEC, skew: SkewSpe
     )
 
 
+def write_exact_csv(table: DataFrame, output_path: str) -> DataFrame:
+    """Write a table as headed CSV, replacing any earlier one, and return it read back unchanged.
+
+    Spaces at either end, quotes, backslashes and line breaks survive, and null
+    text (nothing) stays apart from empty text (two quotes).
+    """
+    exact = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"', "multiLine": True}
+    table.write.mode("overwrite").options(**exact).csv(output_path)
+    # Read plainly, two quotes would count as null; a marker that no text holds tells them apart.
+    empty = "\x00empty\x00"
+    back = table.sparkSession.read.schema(table.schema).options(**exact, emptyValue=empty).csv(output_path)
+    texts = [f.name for f in table.schema.fields if isinstance(f.dataType, T.StringType)]
+    return back.withColumns({c: F.when(F.col(c) == empty, "").otherwise(F.col(c)) for c in texts})
+
+
 def build_feature_table(
     spark: SparkSession,
     rows: DataFrame,
@@ -42,10 +57,7 @@ def build_feature_table(
     """
     table = feature_table(rows, spec, skew)
     if fmt == "csv":
-        # Keep text exact: customer ids may carry leading or trailing spaces.
-        exact = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-        table.write.mode("overwrite").options(**exact).csv(output_path)
-        return spark.read.schema(table.schema).options(**exact).csv(output_path)
+        return write_exact_csv(table, output_path)
     if fmt != "parquet":
         raise ValueError(f"unsupported feature table format {fmt!r}; use 'parquet' or 'csv'")
     table.write.mode("overwrite").parquet(output_path)
@@ -57,6 +69,12 @@ def churn_feature_build(spark: SparkSession, data_dir: str, output_path: str | N
     return build_feature_table(spark, feed(spark, data_dir), output_path or scratch_path(spark, "features"))
 
 
+def feature_csv_export(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """The feature table's model columns written as headed CSV files and read back."""
+    table = feature_table(feed(spark, data_dir)).drop("row_id")
+    return write_exact_csv(table, output_path or scratch_path(spark, "features_csv"))
+
+
 # DuckDB reference SQL over the account_txns view.
 CHURN_FEATURE_BUILD_SQL = f"""
 SELECT row_id, customer_id, transaction_amount, transaction_gap, spending_variability, loyalty_score,

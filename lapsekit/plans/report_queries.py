@@ -141,7 +141,6 @@ def customer_concentration(
 
 
 # DuckDB reference SQL over the account_txns and plan_catalog views.
-_FINITE = "CASE WHEN isnan(transaction_amount) OR isinf(transaction_amount) THEN NULL ELSE transaction_amount END"
 DEDUPE_REDELIVERED_ROWS_SQL = """
 SELECT min(row_id) AS row_id, customer_id, count(*) AS copies FROM account_txns
 GROUP BY customer_id, date, transaction_amount, plan_type, issuing_date, churn"""

@@ -7,7 +7,6 @@ twice count twice, as they were delivered.
 
 from __future__ import annotations
 
-import json
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -156,8 +155,3 @@ SELECT model_name, row_id, score_id, label, prediction, churn_probability FROM (
   SELECT *, row_number() OVER (PARTITION BY model_name, row_id ORDER BY scored_at DESC, score_id DESC) AS rk
   FROM model_scores)
 WHERE rk = 1"""
-
-
-def parse_document(text: str) -> dict:
-    """Read back one metrics document."""
-    return json.loads(text)

@@ -26,7 +26,7 @@ def test_transaction_csv_reader(spark, tmp_path):
         "C1,2024-01-05,12.5,Basic,2023-01-01,0\n"
         "C1,2024-02-05 10:00:00,NA,,2023-01-01,1.0\n"
         "C2,2024-02-30,1,234,Premium,2023-05-01,0\n"
-        " C3 ,2024-03-01,-4,Standard,null,\n"
+        "\tC3 ,2024-03-01,-4\t,Standard,\tNA,\n"
     )
     path = os.path.join(tmp_path, "records.csv")
     with open(path, "w") as f:
@@ -37,3 +37,11 @@ def test_transaction_csv_reader(spark, tmp_path):
     assert c1[1]["transaction_amount"] is None and c1[1]["plan_type"] is None and c1[1]["churn"] == 1
     assert str(c1[1]["date"]) == "2024-02-05"
     assert rows["C3"]["issuing_date"] is None and rows["C3"]["churn"] is None and rows["C3"]["transaction_amount"] == -4.0
+
+
+def test_exact_csv_keeps_every_text(spark):
+    # Made-up texts for the test.
+    texts = ["", None, " a ", 'q"uo"te', "back\\slash", "\\", "line\nbreak", "a,b", "naïve 日本", '"']
+    table = spark.createDataFrame([(t, float(i) / 3) for i, t in enumerate(texts)], "t string, x double")
+    back = feature_jobs.write_exact_csv(table, scratch_path(spark, "csv"))
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, table.collect()))
