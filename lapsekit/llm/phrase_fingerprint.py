@@ -34,7 +34,7 @@ def phrases(text: str) -> set[str]:
     """The dictionary that a Lempel-Ziv parse of the text builds."""
     known: set[str] = set()
     phrase = ""
-    for symbol in _symbols(text):
+    for symbol in _symbols(text) if text else ():
         phrase += symbol
         if phrase not in known:
             known.add(phrase)

@@ -123,7 +123,7 @@ def build_tokenizer(model: PieceModel) -> Tokenizer:
 
 
 def _words(text: str) -> list[str]:
-    """Words that each follow one space; further spaces stay with the word behind them."""
+    """Words that each follow one space; further spaces stay with the word behind them, those at the end with the last."""
     words = text.split(" ")
     if "" not in words:
         return words
@@ -134,7 +134,9 @@ def _words(text: str) -> list[str]:
             spaces = 0
         else:
             spaces += 1
-    if spaces:
+    if out:
+        out[-1] += " " * spaces  # no piece runs from a word into a space
+    else:
         out.append(" " * (spaces - 1))
     return out
 

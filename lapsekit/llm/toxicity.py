@@ -71,7 +71,7 @@ class ExampleIndex:
         for word, n in Counter(_words(text.lower())).items():
             marks = self._of_word.get(word)
             if marks is None:
-                if len(self._of_word) > 500_000:
+                if len(self._of_word) > 200_000:
                     self._of_word.clear()
                 marks = self._of_word[word] = [self._numbers[m] for m in word_marks(word) if m in self._numbers]
             for m in marks:

@@ -23,7 +23,7 @@ class WordEncoder:
         self,
         encode_words: Callable[[list[str]], Iterable[Sequence[int]]],
         split: Callable[[str], list[str]],
-        max_words: int = 600_000,
+        max_words: int = 400_000,
     ):
         self._encode_words, self._split, self._max_words = encode_words, split, max_words
         self._known: dict[str, bytes] = {}
