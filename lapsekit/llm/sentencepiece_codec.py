@@ -155,10 +155,14 @@ class PieceCodec:
         apart = not model.remove_extra_spaces and model.add_dummy_prefix and not any(SPACE in p.lstrip(SPACE) for p, _, _ in model.pieces)
         self._encoder = WordEncoder(self._verified, _words if apart else lambda text: [text])
 
-    def _verified(self, texts: list[str]) -> list[list[int]]:
-        ids = [code.ids for code in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-        self.differences += sum(a != b for a, b in zip(ids, self._library.encode(texts, num_threads=1), strict=True))
-        return ids
+    def _verified(self, texts: list[str], at_once: int = 4096) -> Iterator[bytes]:
+        for at in range(0, len(texts), at_once):
+            part = texts[at : at + at_once]
+            codes = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            for code, expected in zip(codes, self._library.encode(part, num_threads=1), strict=True):
+                ids = code.ids
+                self.differences += ids != expected
+                yield np.array(ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.frombuffer(ids, "<u4") for ids in self._encoder.encode(texts)]

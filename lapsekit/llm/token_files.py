@@ -14,6 +14,7 @@ only what finished tasks report, so a retried task leaves no double entries.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -79,15 +80,33 @@ class FrameReader:
         return data
 
 
+_word_ends = re.compile(r"(?<=[A-Za-z])(?=[.,])")
+
+
 def _spaced_words(text: str) -> list[str]:
-    return text.replace("\n", " ").split(" ")
+    return _word_ends.sub(" ", text).replace("\n", " ").split(" ")
+
+
+def ids_by_word(tokenizer: Tokenizer, words: list[str], at_once: int = 4096) -> Iterator[bytes]:
+    """The ids of each word as little-endian unsigned 32-bit integers.
+
+    Thousands of words go in as one sequence, on the task's own thread: that
+    takes less time and memory than an encoding for each word, or than threads beside those of other tasks.
+    """
+    for at in range(0, len(words), at_once):
+        part = words[at : at + at_once]
+        code = tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+        ids, start = np.array(code.ids, "<u4").tobytes(), 0
+        for end in (4 * np.searchsorted(code.word_ids, np.arange(len(part)), side="right")).tolist():
+            yield ids[start:end]
+            start = end
 
 
 @cache
 def word_tokenizer(tokenizer_file: str) -> WordEncoder:
-    """Encoder for tokenizers that drop white space, so that no token spans two words."""
+    """Encoder for tokenizers that drop white space and part letters from stops and commas, so that no token spans two words."""
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    return WordEncoder(lambda words: (code.ids for code in tokenizer.encode_batch(words, add_special_tokens=False)), _spaced_words)
+    return WordEncoder(lambda words: ids_by_word(tokenizer, words), _spaced_words)
 
 
 def write_token_files(

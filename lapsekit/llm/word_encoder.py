@@ -9,34 +9,31 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 
-import numpy as np
-
 
 class WordEncoder:
-    """``encode_words`` gives the ids of each of some words; ``split`` cuts a text into words.
+    """``encode_words`` gives the ids of each word as little-endian unsigned 32-bit integers; ``split`` cuts a text into words.
 
-    At most about ``max_words`` words are remembered; past that the memory
-    starts afresh, which costs time but never changes a result.
+    The first ``max_words`` words or so are remembered.  Words that come later are encoded
+    in every batch that has them, which costs time but never changes a result.
     """
 
     def __init__(
         self,
-        encode_words: Callable[[list[str]], Iterable[Sequence[int]]],
+        encode_words: Callable[[list[str]], Iterable[bytes]],
         split: Callable[[str], list[str]],
-        max_words: int = 400_000,
+        max_words: int = 500_000,
     ):
         self._encode_words, self._split, self._max_words = encode_words, split, max_words
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
+        """The ids of each text, in the same form as those of words."""
         split = [self._split(text) for text in texts]
         new = list(set().union(*split).difference(self._known))
-        if new:
-            if len(self._known) + len(new) > self._max_words:
-                self._known.clear()
-                new = list(set().union(*split))
-            for word, ids in zip(new, self._encode_words(new), strict=True):
-                self._known[word] = np.array(ids, "<u4").tobytes()
+        self._known.update(zip(new, self._encode_words(new), strict=True))
         known = self._known.__getitem__
-        return [b"".join(map(known, words)) for words in split]
+        encoded = [b"".join(map(known, words)) for words in split]
+        if len(self._known) > self._max_words:
+            for word in new:
+                del self._known[word]
+        return encoded
