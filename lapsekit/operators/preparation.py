@@ -99,25 +99,40 @@ def means_table(spark, means: dict[str, float]) -> DataFrame:
 # --------------------------------------------------------------------- splits
 
 
-def exact_split(df: DataFrame, key: Column, fraction: float = 0.2, name: str = "is_test") -> DataFrame:
-    """Flag the ceil(fraction * n) rows with the smallest ``key`` (ties by row order given by key only)."""
-    n = df.select(F.count(F.lit(1))).scalar()
-    ranked = ordered_index(df.withColumn("_key", key), [F.col("_key")])
-    return ranked.withColumn(name, F.col("_index") < F.ceil(n * F.lit(fraction))).drop("_key", "_index")
+def hold_out(df: DataFrame, key: str, fraction: float = 0.2, seed: int = 42) -> Column:
+    """Condition met by the ceil(fraction * n) rows of ``df`` with the smallest md5('<seed>:<key>').
+
+    Counts per hash prefix (at most 65,536) tell in which prefix the last of
+    these rows lies, and only the keys of that prefix are ranked.  All other rows need no
+    more than a comparison, so the condition costs no shuffle of whole rows.
+    ``key`` should be unique; rows that share a key fall on the same side.
+    """
+    place = F.struct(md5_rank_key(seed, key).alias("hash"), F.col(key).alias("key"))
+    places = df.select(place.alias("place"))
+    prefix = F.substring("place.hash", 1, 4)
+    counts = places.groupBy(prefix.alias("prefix")).agg(F.count(F.lit(1)).alias("n")).orderBy("prefix").collect()
+    left = math.ceil(sum(r["n"] for r in counts) * fraction)
+    if left == 0:
+        return F.lit(False)
+    for row in counts:
+        if row["n"] >= left:
+            break
+        left -= row["n"]
+    last = ordered_index(places.filter(prefix == row["prefix"]), ["place"]).filter(F.col("_index") == left - 1).first()["place"]
+    return place <= F.struct(F.lit(last["hash"]).alias("hash"), F.lit(last["key"]).cast(df.schema[key].dataType).alias("key"))
 
 
 def train_test_split(labelled: DataFrame, fraction: float = 0.2, seed: int = 42, tie: str = "row_id") -> DataFrame:
     """Exact-size seeded hold-out: the test rows have the smallest md5('<seed>:<row_id>')."""
-    return exact_split(labelled, F.struct(md5_rank_key(seed, tie), F.col(tie)), fraction)
+    return labelled.withColumn("is_test", hold_out(labelled, tie, fraction, seed))
 
 
 def customer_group_split(
     labelled: DataFrame, fraction: float = 0.2, seed: int = 42, key: str = "customer_id"
 ) -> DataFrame:
     """Seeded split by customer: ceil(fraction * m) customers with the smallest md5('<seed>:<key>')."""
-    customers = labelled.select(key).distinct()
-    flagged = exact_split(customers, F.struct(md5_rank_key(seed, key), F.col(key)), fraction)
-    return labelled.join(flagged, key)
+    test_customer = hold_out(labelled.select(key).distinct(), key, fraction, seed)
+    return labelled.filter(F.col(key).isNotNull()).withColumn("is_test", test_customer)
 
 
 def sample_instances(candidates: DataFrame, n: int = 1, seed: int = 42, tie: str = "row_id") -> DataFrame:

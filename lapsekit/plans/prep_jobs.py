@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsekit.operators import preparation as P
-from lapsekit.plans.feature_jobs import CHURN_FEATURE_BUILD_SQL, feature_table
+from lapsekit.plans.feature_jobs import CHURN_FEATURE_BUILD_SQL, churn_feature_build, feature_table
 from lapsekit.schemas import LABEL, PREDICTORS
 from lapsekit.session import scratch_path
 from lapsekit.sources.tables import feed
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table as a plan, for jobs that read a few of its columns once."""
     return feature_table(feed(spark, data_dir))
 
 
 def label_encode(spark: SparkSession, data_dir: str, dictionary_path: str | None = None) -> DataFrame:
     """Integer codes of customer_id and plan_type (sorted texts 0..k-1, missing k); writes the dictionaries."""
-    features = _features(spark, data_dir)
+    features = churn_feature_build(spark, data_dir)
     dictionaries = P.fit_dictionaries(features)
     path = dictionary_path or scratch_path(spark, "dictionaries")
     dictionaries.write.mode("overwrite").parquet(path)
@@ -28,7 +29,7 @@ def label_encode(spark: SparkSession, data_dir: str, dictionary_path: str | None
 
 def impute_column_mean(spark: SparkSession, data_dir: str, means_path: str | None = None) -> DataFrame:
     """The fourteen predictors coded and mean-filled over all feature rows; writes the means."""
-    prep = P.encode_and_fill(_features(spark, data_dir))
+    prep = P.encode_and_fill(churn_feature_build(spark, data_dir))
     P.means_table(spark, prep.means).write.mode("overwrite").parquet(means_path or scratch_path(spark, "means"))
     return prep.rows.select("row_id", *PREDICTORS, LABEL)
 
@@ -45,10 +46,17 @@ def customer_group_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.customer_group_split(labelled).select("row_id", "customer_id", "is_test")
 
 
+def split_rows(features: DataFrame, fraction: float = 0.2, seed: int = 42) -> tuple[DataFrame, P.Prepared]:
+    """Labelled, model-ready rows of a stored feature table with ``is_test``, and the fitted state."""
+    prep = P.encode_and_fill(features)
+    labelled = F.col(LABEL).isNotNull()
+    is_test = P.hold_out(features.filter(labelled), "row_id", fraction, seed)
+    return prep.rows.filter(labelled).withColumn("is_test", is_test), prep
+
+
 def prepared_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coded, mean-filled labelled rows (codes and means over all rows) with the hold-out flag."""
-    prep = P.encode_and_fill(_features(spark, data_dir))
-    return P.train_test_split(prep.rows.filter(F.col(LABEL).isNotNull()))
+    return split_rows(churn_feature_build(spark, data_dir))[0]
 
 
 def standard_scale(spark: SparkSession, data_dir: str, stats_path: str | None = None) -> DataFrame:
