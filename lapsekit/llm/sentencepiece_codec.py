@@ -150,6 +150,12 @@ class PieceCodec:
         model = parse_model(data)
         self.tokenizer = build_tokenizer(model)
         self.differences = 0
+        marker = SPACE if model.escape_spaces else " "
+        self._piece_bytes = {
+            i: bytes([int(piece[3:5], 16)]) if kind == BYTE else piece.replace(marker, " ").encode()
+            for i, (piece, _, kind) in enumerate(model.pieces)
+        }
+        self._prefix = " " if model.add_dummy_prefix else ""
         self._library = SentencePieceProcessor(model_proto=data)
         # No piece runs on past a space, so words can be encoded on their own.
         apart = not model.remove_extra_spaces and model.add_dummy_prefix and not any(SPACE in p.lstrip(SPACE) for p, _, _ in model.pieces)
@@ -168,7 +174,17 @@ class PieceCodec:
         return [np.frombuffer(ids, "<u4") for ids in self._encoder.encode(texts)]
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
-        return self.tokenizer.decode_batch([x.tolist() for x in ids], skip_special_tokens=False)
+        """The text of each sequence: its pieces in a row.
+
+        The tokenizer decodes sequences with unknown ids or with bytes that are no text.
+        """
+        out = []
+        for sequence in ids:
+            try:
+                out.append(b"".join(map(self._piece_bytes.__getitem__, sequence.tolist())).decode().removeprefix(self._prefix))
+            except (KeyError, UnicodeDecodeError):
+                out.append(self.tokenizer.decode(sequence.tolist(), skip_special_tokens=False))
+        return out
 
 
 @cache
