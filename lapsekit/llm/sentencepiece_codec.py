@@ -159,9 +159,9 @@ class PieceCodec:
         self._library = SentencePieceProcessor(model_proto=data)
         # No piece runs on past a space, so words can be encoded on their own.
         apart = not model.remove_extra_spaces and model.add_dummy_prefix and not any(SPACE in p.lstrip(SPACE) for p, _, _ in model.pieces)
-        self._encoder = WordEncoder(self._verified, _words if apart else lambda text: [text])
+        self._encoder = WordEncoder(self._verified, _words if apart else lambda text: [text], max_words=200_000)
 
-    def _verified(self, texts: list[str], at_once: int = 4096) -> Iterator[bytes]:
+    def _verified(self, texts: list[str], at_once: int = 1024) -> Iterator[bytes]:
         for at in range(0, len(texts), at_once):
             part = texts[at : at + at_once]
             codes = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
