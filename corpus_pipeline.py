@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsekit.llm.near_duplicates import near_duplicate_groups
-from lapsekit.llm.packing import byte_token_lengths, pack_documents
+from lapsekit.llm.packing import pack_documents, token_lengths
 from lapsekit.llm.repeated_passages import cut_repeats, repeated_passages
 from lapsekit.llm.tables import corpus_table
 from lapsekit.llm.toxicity import fit_examples, toxic_score
@@ -37,7 +37,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return pack_documents(byte_token_lengths(docs))
+    return pack_documents(token_lengths(docs))
 
 
 STAGES = [

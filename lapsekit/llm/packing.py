@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import bisect
 import math
+import os
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -20,7 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsekit.llm.tables import corpus_table
+from lapsekit.llm.tables import corpus_table, keyed_texts
+from lapsekit.llm.token_files import TOKENIZER_FILE, word_tokenizer
 
 CAPACITIES = (2048, 4096, 8192, 16384)
 
@@ -90,7 +92,7 @@ def pack_documents(
     longest = max(capacities)
     n = F.greatest(F.coalesce(F.col(length_col), F.lit(0)), F.lit(0)).cast("long")
     pieces = (
-        lengths.select(F.col(id_col).alias("doc_id"), n.alias("total"))
+        lengths.select(F.col(id_col).alias("doc_id"), n.alias("total")).checkpoint()  # read twice, and costly where texts are tokenized for it
         .select("doc_id", "total", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.col("total") / longest) - 1, F.lit(0)))).alias("piece"))
         .select("doc_id", "piece", (F.col("piece") * longest).alias("piece_start"), F.least(F.col("total") - F.col("piece") * longest, F.lit(longest)).alias("n_tokens"))
     )
@@ -118,14 +120,21 @@ def pack_documents(
     )
 
 
-def byte_token_lengths(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Length of each document for a byte-level model: one token per UTF-8 byte and one end mark."""
-    return docs.select(
-        F.col(id_col).alias("doc_id"),
-        (F.coalesce(F.octet_length(text_col), F.lit(0)) + 1).cast("long").alias("n_tokens"),
-    )
+def token_lengths(docs: DataFrame, tokenizer_file: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id`` and ``n_tokens`` of each document: its tokens and one end mark, as token files hold them."""
+    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder = word_tokenizer(path)
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                part = batch.iloc[at : at + 256]
+                yield pd.DataFrame({"doc_id": part["doc_id"].array, "n_tokens": [len(ids) // 4 + 1 for ids in encoder.encode(part["text"].tolist())]})
+
+    texts = keyed_texts(docs, id_col, text_col).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return texts.mapInPandas(count, f"doc_id {docs.schema[id_col].dataType.simpleString()}, n_tokens long")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences for a byte-level model."""
-    return pack_documents(byte_token_lengths(corpus_table(spark, data_dir, "documents")))
+    """All documents packed into sequences by their number of tokens."""
+    return pack_documents(token_lengths(corpus_table(spark, data_dir, "documents")))
