@@ -5,14 +5,13 @@ before plus one symbol.  Texts that a compressor would find alike share many
 phrases, so the smallest hashes of the phrase set give a short signature whose
 overlap estimates that likeness.
 
-Symbols are words; in texts with few spaces, such as those of scripts without
-them, they are stretches of up to eight characters.
+Symbols are words, and single characters wherever there is no space for long, as
+in scripts without spaces.  So an edit changes the phrases around it only.
 """
 
 from __future__ import annotations
 
 import base64
-import re
 
 import numpy as np
 import pandas as pd
@@ -22,12 +21,16 @@ from pyspark.sql import functions as F
 
 SIGNATURE_SIZE = 64
 LONG_WORDS = 16
-_stretches = re.compile(r"\S{1,8}\s*|\s+").findall
 
 
 def _symbols(text: str) -> list[str]:
-    words = text.split(" ")
-    return words if len(text) < LONG_WORDS * len(words) else _stretches(text)
+    symbols: list[str] = []
+    for word in text.split(" "):
+        if len(word) < LONG_WORDS:
+            symbols.append(word)
+        else:
+            symbols += word
+    return symbols
 
 
 def phrases(text: str) -> set[str]:
