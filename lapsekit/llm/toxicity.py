@@ -10,6 +10,7 @@ hold a nearer example are skipped.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -24,6 +25,7 @@ from lapsekit.llm.tables import corpus_table, keyed_texts
 MAX_EXAMPLES = 20_000
 MAX_MARKS = 5_000
 MIN_EVIDENCE = 24.0
+MIN_EVIDENCE_SHARE = 0.25
 MIN_LIFT = 3.0
 NEIGHBOURS = 15
 PRIOR_WEIGHT = 0.5
@@ -157,11 +159,13 @@ def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
     evidence = 2 * (  # log-likelihood ratio against the share of toxic examples
         F.col("toxic") * F.log(F.col("toxic") / n / rate) + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / n / (1 - rate))).otherwise(0.0)
     )
+    # Few toxic examples can't give much evidence, so the bar is a share of what a mark of them all would have.
+    bar = min(MIN_EVIDENCE, MIN_EVIDENCE_SHARE * -2 * toxic * math.log(rate))
     chosen_marks = (
         examples.select("text", "toxic").mapInPandas(count, "mark string, toxic int, n long")
         .groupBy("mark").agg(F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("clean"), F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("toxic"))
         .where((F.col("toxic") > 0) & (F.col("toxic") / n >= F.least(F.lit(MIN_LIFT * rate), F.lit(0.5 + rate / 2))))
-        .withColumn("evidence", evidence).where(F.col("evidence") >= MIN_EVIDENCE)
+        .withColumn("evidence", evidence).where(F.col("evidence") >= bar)
         .orderBy(F.desc("evidence"), "mark").limit(MAX_MARKS)
         .select("mark", F.log((clean + toxic + 1) / n).alias("idf")).collect()
     )
