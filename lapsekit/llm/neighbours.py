@@ -104,22 +104,27 @@ def nearest_vectors(
     """The ``k`` nearest rows of each query row: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
     Every row is indexed.  Each nearest row is found with about the given
-    ``confidence``; scores are exact cosines in double precision.  Rows whose
-    vector is unusable, or shorter than the longest one, take no part.  A
-    query is never its own neighbour.  Equal scores go to the smaller id.
+    ``confidence``; scores are exact cosines in double precision.  Vectors are
+    compared with those of their own length.  Rows whose vector is unusable
+    take no part.  A query is never its own neighbour.  Equal scores go to the
+    smaller id.
 
     The vectors are dealt evenly into parts that fit a task's memory; the
     queries stream through every part, and the few best of each part meet.
     """
     v = F.transform(vector_col, lambda x: x.cast("double"))
     rows = vectors.where(F.col(id_col).isNotNull() & usable(vector_col)).select(F.col(id_col).cast("long").alias("id"), v.alias("vector"), is_query.alias("asks"))
-    n, size = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
-    parts, size = max(1, math.ceil(n / rows_per_part)), size or 1
-    rows = rows.where(F.size("vector") == size)
-    projection = np.random.default_rng(seed).standard_normal((size, projected))
+    parts, of_length = 0, []
+    for size, n in sorted(map(tuple, rows.groupBy(F.size("vector")).count().collect())):
+        of_length.append((size, parts, math.ceil(n / rows_per_part)))
+        parts += of_length[-1][2]
+    lengths = F.broadcast(vectors.sparkSession.createDataFrame(of_length, "length int, first_part int, parts int"))
+    rows = rows.join(lengths, F.size("vector") == F.col("length"))
     stop = chi_square_quantile(confidence, projected)
-    indexed = rows.select(F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(parts)).cast("int").alias("part"), F.lit(False).alias("asks"), "id", "vector")
-    asking = rows.where("asks").select(F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), F.lit(True).alias("asks"), "id", "vector")
+    own_part = F.col("first_part") + F.pmod(F.xxhash64(F.lit(seed), "id"), F.col("parts")).cast("int")
+    all_parts = F.sequence("first_part", F.col("first_part") + F.col("parts") - 1)
+    indexed = rows.select(own_part.alias("part"), F.lit(False).alias("asks"), "id", "vector")
+    asking = rows.where("asks").select(F.explode(all_parts).alias("part"), F.lit(True).alias("asks"), "id", "vector")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, tree = [], None
@@ -132,7 +137,9 @@ def nearest_vectors(
                 part = pd.concat(held)
                 if part.empty:
                     return
-                tree = ProjectedTree(part["id"].to_numpy(), np.stack(part["vector"].to_list()), projection)
+                held_vectors = np.stack(part["vector"].to_list())
+                projection = np.random.default_rng(seed).standard_normal((held_vectors.shape[1], projected))
+                tree = ProjectedTree(part["id"].to_numpy(), held_vectors, projection)
                 held = []
             out = []
             for query_id, query in zip(batch["id"][asks], batch["vector"][asks], strict=True):
@@ -140,7 +147,7 @@ def nearest_vectors(
             yield pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
 
     found = (
-        indexed.unionByName(asking).repartitionById(parts, F.col("part")).sortWithinPartitions("asks")
+        indexed.unionByName(asking).repartitionById(max(1, parts), F.col("part")).sortWithinPartitions("asks")
         .mapInPandas(search, "query_id long, vec_id long, score double")
     )
     nearest = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
