@@ -6,8 +6,8 @@ which encodes batches on several threads.  Both model kinds are supported:
 unigram scores are taken as they are, and for merge models each way to split a
 piece into two others becomes a merge, ranked by the piece's score.
 
-Every distinct word that a task encodes is also given to the sentencepiece
-library, so a difference between the two is seen where it occurs.
+Every text is also given whole to the sentencepiece library, so a difference
+between the two is seen in each document that has it.
 """
 
 from __future__ import annotations
@@ -142,14 +142,13 @@ def _words(text: str) -> list[str]:
 
 
 class PieceCodec:
-    """Encodes and decodes texts; ``differences`` counts words that the sentencepiece library encodes otherwise."""
+    """Encodes and decodes texts, and compares the ids with those of the sentencepiece library."""
 
     def __init__(self, model_file: str):
         with open(model_file, "rb") as source:
             data = source.read()
         model = parse_model(data)
         self.tokenizer = build_tokenizer(model)
-        self.differences = 0
         marker = SPACE if model.escape_spaces else " "
         self._piece_bytes = {
             i: bytes([int(piece[3:5], 16)]) if kind == BYTE else piece.replace(marker, " ").encode()
@@ -159,20 +158,20 @@ class PieceCodec:
         self._library = SentencePieceProcessor(model_proto=data)
         # No piece runs on past a space, so words can be encoded on their own.
         apart = not model.remove_extra_spaces and model.add_dummy_prefix and not any(SPACE in p.lstrip(SPACE) for p, _, _ in model.pieces)
-        self._encoder = WordEncoder(self._verified, _words if apart else lambda text: [text], max_words=200_000)
+        self._encoder = WordEncoder(self._encode_words, _words if apart else lambda text: [text], max_words=200_000)
 
-    def _verified(self, texts: list[str], at_once: int = 1024) -> Iterator[bytes]:
+    def _encode_words(self, texts: list[str], at_once: int = 1024) -> Iterator[bytes]:
         for at in range(0, len(texts), at_once):
-            part = texts[at : at + at_once]
-            codes = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            for code, expected in zip(codes, self._library.encode(part, num_threads=1), strict=True):
-                ids = code.ids
-                self.differences += ids != expected
-                yield np.array(ids, "<u4").tobytes()
+            for code in self.tokenizer.encode_batch_fast(texts[at : at + at_once], add_special_tokens=False):
+                yield np.array(code.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.frombuffer(ids, "<u4") for ids in self._encoder.encode(texts)]
 
+    def same_as_library(self, texts: list[str], ids: list[np.ndarray]) -> list[bool]:
+        """Whether the sentencepiece library gives each text these ids."""
+        return [self._library.encode(text) == own.tolist() for text, own in zip(texts, ids, strict=True)]
+
     def decode(self, ids: list[np.ndarray]) -> list[str]:
         """The text of each sequence: its pieces in a row.
 
@@ -196,9 +195,8 @@ def codec(model_file: str) -> PieceCodec:
 def encode_texts(docs: DataFrame, model_file: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``ids`` and ``same_as_library`` for every document.
 
-    ``same_as_library`` is false for documents of a batch in which the
-    sentencepiece library encoded a new word otherwise.  Null and empty texts
-    have no ids.
+    ``same_as_library`` is false for documents that the sentencepiece library
+    encodes otherwise.  Null and empty texts have no ids.
     """
     path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
@@ -206,9 +204,10 @@ def encode_texts(docs: DataFrame, model_file: str | None = None, id_col: str = "
         pieces = codec(path)
         for batch in batches:
             for at in range(0, len(batch), 256):
-                part, before = batch.iloc[at : at + 256], pieces.differences
-                ids = [x.view("<i4") for x in pieces.encode(part["text"].tolist())]
-                yield pd.DataFrame({"doc_id": part["doc_id"].array, "ids": ids, "same_as_library": pieces.differences == before})
+                part = batch.iloc[at : at + 256]
+                texts = part["text"].tolist()
+                ids = pieces.encode(texts)
+                yield pd.DataFrame({"doc_id": part["doc_id"].array, "ids": [x.view("<i4") for x in ids], "same_as_library": pieces.same_as_library(texts, ids)})
 
     texts = keyed_texts(docs, id_col, text_col).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     id_type = docs.schema[id_col].dataType.simpleString()
