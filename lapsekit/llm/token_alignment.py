@@ -20,6 +20,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -73,37 +74,6 @@ def byte_level_ranks(tokenizer_file: str) -> dict[bytes, int]:
     return {bytes(map(byte_of.__getitem__, t)): i for t, i in model["vocab"].items() if len(t) == 1 or i in learnt}
 
 
-def align(first: list[int], first_sizes: list[int], second: list[int], second_sizes: list[int]) -> tuple[list[tuple[list[int], list[int]]], list[tuple[int, int]]]:
-    """Groups of ids with equal bytes, and the linked id pairs, of two sequences that cover the same bytes."""
-    at, ends = 0, {}
-    for i, size in enumerate(first_sizes, 1):
-        at += size
-        ends[at] = i
-    at, other_ends = 0, {}
-    for i, size in enumerate(second_sizes, 1):
-        at += size
-        other_ends[at] = i
-    groups, links, i, j = [], [], 0, 0
-    for end in sorted(ends.keys() & other_ends.keys()):
-        next_i, next_j = ends[end], other_ends[end]
-        mine, theirs = first[i:next_i], second[j:next_j]
-        groups.append((mine, theirs))
-        if len(mine) == 1 or len(theirs) == 1:
-            links += [(a, b) for a in mine for b in theirs]
-        else:  # no two ends within the group are equal, so each step leaves one token behind
-            gap = 0
-            while i < next_i and j < next_j:
-                links.append((first[i], second[j]))
-                if gap + first_sizes[i] < second_sizes[j]:
-                    gap += first_sizes[i]
-                    i += 1
-                else:
-                    gap -= second_sizes[j]
-                    j += 1
-        i, j = next_i, next_j
-    return groups, links
-
-
 @dataclass
 class AlignedWords:
     """Distinct words of a batch; ``links`` holds the linked id pairs of all of them, one word after the other."""
@@ -117,29 +87,50 @@ class Aligner:
     def __init__(self, byte_bpe_file: str, piece_file: str):
         ranks = byte_level_ranks(byte_bpe_file)
         self._first = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._first_sizes = {i: len(t) for t, i in ranks.items()}
+        self._first_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self._first_sizes[list(ranks.values())] = list(map(len, ranks))
         self._second = SentencePieceProcessor(model_file=piece_file)
         pieces = self._second
         self._second_bytes = [
             bytes([int(pieces.id_to_piece(i)[3:5], 16)]) if pieces.is_byte(i) else pieces.id_to_piece(i).replace("▁", " ").encode()
             for i in range(pieces.get_piece_size())
         ]
+        self._second_sizes = np.array(list(map(len, self._second_bytes)))
+        most = max(len(self._first_sizes), len(self._second_bytes))
+        self._names = np.array([[f"{i}{separator}" for i in range(most)] for separator in ",|;\n"], object)
 
     def words(self, words: list[str]) -> AlignedWords:
-        counts, texts, links = [], [], []
-        sizes, pieces = self._first_sizes, self._second_bytes
-        for word, second in zip(words, self._second.encode(words, num_threads=1), strict=True):
-            first = self._first.encode_ordinary(" " + word)
-            cut = [pieces[i] for i in second]
-            if b"".join(cut) != (" " + word).encode():  # the byte-level BPE never changes a text
-                counts.append((0, 0, 0, 0, 0))
-                texts.append("")
-                continue
-            groups, found = align(first, [sizes[i] for i in first], second, [len(p) for p in cut])
-            counts.append((len(first), len(second), len(groups), len(found), 1))
-            texts.append(";".join([",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups]))
-            links += [a << 32 | b for a, b in found]
-        return AlignedWords(np.array(counts, np.int64).reshape(-1, 5), texts, np.array(links, np.int64))
+        """Align distinct words, all strung together as one sequence of bytes."""
+        first = [self._first.encode_ordinary(" " + w) for w in words]
+        second = self._second.encode(words, num_threads=1)
+        piece = self._second_bytes.__getitem__
+        # The byte-level BPE never changes a text, the other one may.
+        usable = [b"".join(map(piece, ids)) == (" " + w).encode() for w, ids in zip(words, second, strict=True)]
+        first, second = ([ids if good else [] for ids, good in zip(x, usable, strict=True)] for x in (first, second))
+        n_a, n_b = (np.fromiter(map(len, x), np.int64, len(x)) for x in (first, second))
+        a, b = (np.fromiter(chain.from_iterable(x), np.int64, n.sum()) for x, n in ((first, n_a), (second, n_b)))
+        a_ends, b_ends = np.cumsum(self._first_sizes[a]), np.cumsum(self._second_sizes[b])
+        word_ends = np.concatenate(([0], a_ends))[np.cumsum(n_a)]
+
+        behind_a, behind_b = (dict(zip(ends.tolist(), range(1, len(ends) + 1), strict=True)) for ends in (a_ends, b_ends))
+        common = sorted(behind_a.keys() & behind_b.keys())
+        a_cuts, b_cuts = (np.fromiter(map(behind.__getitem__, common), np.int64, len(common)) for behind in (behind_a, behind_b))
+        # Between two neighbouring ends of either kind lies the overlap of one linked pair.
+        ends = np.union1d(a_ends, b_ends)
+        links = a[np.searchsorted(a_ends, ends)] << 32 | b[np.searchsorted(b_ends, ends)]
+        n_groups, n_links = (np.diff(np.searchsorted(x, word_ends, side="right"), prepend=0) for x in (np.array(common), ends))
+        return AlignedWords(np.column_stack((n_a, n_b, n_groups, n_links, usable)).astype(np.int64), self._group_texts(a, b, a_cuts, b_cuts, n_b), links)
+
+    def _group_texts(self, a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray, n_b: np.ndarray) -> list[str]:
+        """The groups of each word as text; the cuts say behind how many ids each group ends."""
+        a_closed, b_closed = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)  # numbers of separators
+        a_closed[a_cuts - 1], b_closed[b_cuts - 1] = 1, 2
+        b_closed[np.cumsum(n_b)[n_b > 0] - 1] = 3
+        out = np.empty(len(a) + len(b), object)
+        out[np.arange(len(a)) + np.repeat(b_cuts - np.diff(b_cuts, prepend=0), np.diff(a_cuts, prepend=0))] = self._names[a_closed, a]
+        out[np.arange(len(b)) + np.repeat(a_cuts, np.diff(b_cuts, prepend=0))] = self._names[b_closed, b]
+        texts = iter("".join(out.tolist()).split("\n"))
+        return [next(texts) if n else "" for n in n_b.tolist()]
 
 
 @cache
