@@ -57,6 +57,18 @@ PLAN_CATALOG = T.StructType(
     ]
 )
 
+# Fitted models exported as sums of one-split terms.
+MODEL_TERMS = T.StructType(
+    [
+        T.StructField("term_id", T.StringType()),
+        T.StructField("model_name", T.StringType()),
+        T.StructField("feature", T.StringType()),
+        T.StructField("threshold", T.DoubleType()),
+        T.StructField("at_or_below", T.DoubleType()),
+        T.StructField("above", T.DoubleType()),
+    ]
+)
+
 # Columns of the churn feature table, in the order the model consumes them:
 # fourteen predictors followed by the label.
 FEATURE_COLUMNS = [

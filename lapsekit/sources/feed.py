@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsekit.functions import finite_or_null
-from lapsekit.schemas import ACCOUNT_TXNS, EXPLAIN_REQUESTS, MODEL_SCORES, PLAN_CATALOG, TXN_CSV_LINES
+from lapsekit.schemas import ACCOUNT_TXNS, EXPLAIN_REQUESTS, MODEL_SCORES, MODEL_TERMS, PLAN_CATALOG, TXN_CSV_LINES
 
 
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -38,6 +38,11 @@ def read_plan_catalog(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, PLAN_CATALOG)
 
 
+def read_model_terms(spark: SparkSession, path: str) -> DataFrame:
+    """The one-split terms of exported churn models (small, fixed size)."""
+    return _read(spark, path, MODEL_TERMS)
+
+
 def nonfinite_to_null(df: DataFrame, *columns: str) -> DataFrame:
     """Replace NaN and +-infinity by NULL in the given double columns."""
     return df.withColumns({c: finite_or_null(c) for c in columns})

@@ -9,6 +9,7 @@ from lapsekit.sources.feed import (
     read_account_txns,
     read_explain_requests,
     read_model_scores,
+    read_model_terms,
     read_plan_catalog,
     read_txn_csv_lines,
 )
@@ -42,3 +43,7 @@ def explain_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_plan_catalog(spark, table_path(data_dir, "plan_catalog"))
+
+
+def model_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_model_terms(spark, table_path(data_dir, "model_terms"))
