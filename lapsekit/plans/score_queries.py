@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsekit.operators import metrics as M
+from lapsekit.operators.preparation import ordered_index
 from lapsekit.session import scratch_path
 from lapsekit.sources.tables import model_scores
 
@@ -90,6 +91,32 @@ def latest_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("model_name", "row_id", "k.score_id", "k.label", "k.prediction", "k.churn_probability")
 
 
+def gain_table(scores: DataFrame, parts: int = 10) -> DataFrame:
+    """Churners reached per model by contacting the highest-scored tenths first.
+
+    ``scores`` hold one labelled row per model and record.  One sort over all models
+    gives the ranks, so no task holds a whole model.
+    """
+    ranked = ordered_index(scores, [F.col("model_name"), F.desc("churn_probability"), F.col("row_id")])
+    models = ranked.groupBy("model_name").agg(F.min("_index").alias("first"), F.count(F.lit(1)).alias("n"))
+    rank = F.col("_index") - F.col("first") + 1
+    tenth = F.floor((rank * parts + F.col("n") - 1) / F.col("n")).cast("int")  # rounded up
+    tenths = ranked.join(F.broadcast(models), "model_name").groupBy("model_name", tenth.alias("tenth")).agg(  # one row a model
+        F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("label") == 1, 1)).alias("churned"), F.min("churn_probability").alias("min_probability")
+    )
+    model = Window.partitionBy("model_name")
+    reached = F.sum("churned").over(model.orderBy("tenth").rowsBetween(Window.unboundedPreceding, 0))
+    return tenths.select(
+        "model_name", "tenth", "rows", "churned", (F.col("churned") / F.col("rows")).alias("churn_rate"), "min_probability",
+        F.try_divide(reached, F.sum("churned").over(model)).alias("gain"),
+    )
+
+
+def churn_gain_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gains of each model over its latest labelled scores."""
+    return gain_table(latest_model_scores(spark, data_dir).filter(F.col("label").isNotNull()))
+
+
 _LABELLED = "SELECT * FROM model_scores WHERE label IS NOT NULL"
 _COUNTS = f"""
 SELECT model_name,
@@ -155,3 +182,13 @@ SELECT model_name, row_id, score_id, label, prediction, churn_probability FROM (
   SELECT *, row_number() OVER (PARTITION BY model_name, row_id ORDER BY scored_at DESC, score_id DESC) AS rk
   FROM model_scores)
 WHERE rk = 1"""
+
+CHURN_GAIN_TABLE_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY churn_probability DESC, row_id) AS rk,
+                  count(*) OVER (PARTITION BY model_name) AS n
+           FROM ({LATEST_MODEL_SCORES_SQL}) WHERE label IS NOT NULL),
+t AS (SELECT model_name, CAST((10 * rk + n - 1) // n AS INTEGER) AS tenth, count(*) AS rows, count(*) FILTER (WHERE label = 1) AS churned,
+             min(churn_probability) AS min_probability FROM r GROUP BY 1, 2)
+SELECT model_name, tenth, rows, churned, churned / rows AS churn_rate, min_probability,
+       sum(churned) OVER (PARTITION BY model_name ORDER BY tenth) / nullif(sum(churned) OVER (PARTITION BY model_name), 0) AS gain
+FROM t"""

@@ -31,6 +31,7 @@ def _norm(v):
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, pd.Timestamp):
+        v = v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v  # sessions run in UTC
         return v.date() if v.hour == 0 and v.minute == 0 and v.second == 0 else v.to_pydatetime()
     return v
 
@@ -52,8 +53,7 @@ def frames_equal(got: pd.DataFrame, want: pd.DataFrame, key: list[str], columns:
     problems = []
     if len(got) != len(want):
         problems.append(f"row count {len(got)} != {len(want)}")
-    g = got.set_index(key, drop=False)
-    w = want.set_index(key, drop=False)
+    g, w = (frame.set_index(pd.MultiIndex.from_arrays([frame[k].map(_norm) for k in key])) for frame in (got, want))
     if g.index.duplicated().any():
         problems.append("duplicate keys in result")
         return problems

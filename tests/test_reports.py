@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from lapsekit.plans import curation, month_series
 from lapsekit.plans import panel_queries as pq
 from lapsekit.plans import report_queries as rq
 from lapsekit.plans import score_queries as sq
@@ -26,6 +27,10 @@ CASES = [
     (rq.churn_rate_by_plan, rq.CHURN_RATE_BY_PLAN_SQL_TEMPLATE.format(panel=pq.PANEL_SQL), ["last_plan"]),
     (rq.customer_concentration, rq.CUSTOMER_CONCENTRATION_SQL, ["customer_id"]),
     (pq.monthly_plan_moves, rq.MONTHLY_PLAN_MOVES_SQL_TEMPLATE.format(panel=pq.PANEL_SQL), ["month"]),
+    (sq.churn_gain_table, sq.CHURN_GAIN_TABLE_SQL, ["model_name", "tenth"]),
+    (month_series.monthly_customer_panel, month_series.MONTHLY_CUSTOMER_PANEL_SQL, ["customer_id", "month"]),
+    (month_series.cohort_retention, month_series.COHORT_RETENTION_SQL, ["cohort", "months_since"]),
+    (curation.curated_feed_build, curation.CURATED_FEED_BUILD_SQL, ["row_id"]),
     (pq.monthly_activity_summary, rq.MONTHLY_ACTIVITY_SUMMARY_SQL_TEMPLATE.format(panel=pq.PANEL_SQL), ["month"]),
 ]
 
