@@ -15,17 +15,18 @@ from lapsekit.plans.panel_queries import PANEL_SQL
 from lapsekit.sources.tables import feed
 
 
+def model_columns(panel: DataFrame) -> DataFrame:
+    """row_id and the model's columns of a derived panel, every double finite or NULL."""
+    doubles = {f.name for f in panel.schema.fields if isinstance(f.dataType, T.DoubleType)}
+    return panel.select("row_id", *[finite_or_null(c).alias(c) if c in doubles else F.col(c) for c in FEATURE_COLUMNS])
+
+
 def feature_table(rows: DataFrame, spec: PanelSpec = DEFAULT_SPEC, skew: SkewSpec = DEFAULT_SKEW) -> DataFrame:
     """row_id plus the model's fifteen columns (fourteen predictors and the label), in model order.
 
     Every double is finite or NULL: undefined ratios are NULL, never NaN or infinity.
     """
-    panel = derive_panel(rows, spec, skew)
-    doubles = {f.name for f in panel.schema.fields if isinstance(f.dataType, T.DoubleType)}
-    return panel.select(
-        "row_id",
-        *[finite_or_null(c).alias(c) if c in doubles else F.col(c) for c in FEATURE_COLUMNS],
-    )
+    return model_columns(derive_panel(rows, spec, skew))
 
 
 def write_exact_csv(table: DataFrame, output_path: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
-
 from lapsekit.operators.skew import NO_SPLIT
 from lapsekit.plans import feature_jobs
 from lapsekit.session import scratch_path
@@ -31,7 +29,8 @@ def test_transaction_csv_reader(spark, tmp_path):
     path = os.path.join(tmp_path, "records.csv")
     with open(path, "w") as f:
         f.write(text)
-    rows = {r["customer_id"]: r for r in read_transaction_csv(spark, path).filter(F.col("customer_id") != "C2").collect()}
+    rows = {r["customer_id"]: r for r in read_transaction_csv(spark, path).collect()}
+    assert set(rows) == {"C1", "C3"}  # the line of C2 has a field too many
     c1 = [r for r in read_transaction_csv(spark, path).filter("customer_id = 'C1'").orderBy("date").collect()]
     assert c1[0]["transaction_amount"] == 12.5 and c1[0]["churn"] == 0
     assert c1[1]["transaction_amount"] is None and c1[1]["plan_type"] is None and c1[1]["churn"] == 1
