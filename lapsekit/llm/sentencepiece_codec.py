@@ -26,7 +26,6 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
 from lapsekit.llm.tables import corpus_table, keyed_texts
-from lapsekit.llm.word_encoder import WordEncoder
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
@@ -106,7 +105,7 @@ def build_tokenizer(model: PieceModel) -> Tokenizer:
         core = models.Unigram([(p, s) for p, s, _ in model.pieces], unk_id=unknown, byte_fallback=model.byte_fallback)
     else:
         vocabulary = {piece: i for i, (piece, _, _) in enumerate(model.pieces)}
-        core = models.BPE(vocab=vocabulary, merges=_merges(model), unk_token=model.pieces[unknown][0], fuse_unk=True, byte_fallback=model.byte_fallback)
+        core = models.BPE(vocab=vocabulary, merges=_merges(model), unk_token=model.pieces[unknown][0], fuse_unk=True, byte_fallback=model.byte_fallback, cache_capacity=0)
     tokenizer = Tokenizer(core)
     steps = [normalizers.Precompiled(model.charsmap)] if model.charsmap else []
     if model.remove_extra_spaces:
@@ -122,25 +121,6 @@ def build_tokenizer(model: PieceModel) -> Tokenizer:
     return tokenizer
 
 
-def _words(text: str) -> list[str]:
-    """Words that each follow one space; further spaces stay with the word behind them, those at the end with the last."""
-    words = text.split(" ")
-    if "" not in words:
-        return words
-    out, spaces = [], 0
-    for word in words:
-        if word:
-            out.append(" " * spaces + word)
-            spaces = 0
-        else:
-            spaces += 1
-    if out:
-        out[-1] += " " * spaces  # no piece runs from a word into a space
-    else:
-        out.append(" " * (spaces - 1))
-    return out
-
-
 class PieceCodec:
     """Encodes and decodes texts, and compares the ids with those of the sentencepiece library."""
 
@@ -156,17 +136,10 @@ class PieceCodec:
         }
         self._prefix = " " if model.add_dummy_prefix else ""
         self._library = SentencePieceProcessor(model_proto=data)
-        # No piece runs on past a space, so words can be encoded on their own.
-        apart = not model.remove_extra_spaces and model.add_dummy_prefix and not any(SPACE in p.lstrip(SPACE) for p, _, _ in model.pieces)
-        self._encoder = WordEncoder(self._encode_words, _words if apart else lambda text: [text], max_words=200_000)
-
-    def _encode_words(self, texts: list[str], at_once: int = 1024) -> Iterator[bytes]:
-        for at in range(0, len(texts), at_once):
-            for code in self.tokenizer.encode_batch_fast(texts[at : at + at_once], add_special_tokens=False):
-                yield np.array(code.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.frombuffer(ids, "<u4") for ids in self._encoder.encode(texts)]
+        """The ids of whole texts; the tokenizer spreads them over its threads."""
+        return [np.array(code.ids, np.int32) for code in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def same_as_library(self, texts: list[str], ids: list[np.ndarray]) -> list[bool]:
         """Whether the sentencepiece library gives each text these ids."""
@@ -188,30 +161,32 @@ class PieceCodec:
 
 @cache
 def codec(model_file: str) -> PieceCodec:
-    """One codec a Python worker and model, so what it has learnt serves all its tasks."""
+    """One codec a Python worker and model, as building one takes seconds."""
     return PieceCodec(model_file)
 
 
-def encode_texts(docs: DataFrame, model_file: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``ids`` and ``same_as_library`` for every document.
+def encode_texts(docs: DataFrame, model_file: str | None = None, id_col: str = "doc_id", text_col: str = "text", decode: bool = False) -> DataFrame:
+    """``doc_id``, ``ids`` and ``same_as_library`` for every document, and with ``decode`` the text that the ids give.
 
     ``same_as_library`` is false for documents that the sentencepiece library
-    encodes otherwise.  Null and empty texts have no ids.
+    encodes otherwise.  Null and empty texts have no ids and give an empty text.
     """
     path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = codec(path)
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.iloc[at : at + 256]
+            for at in range(0, len(batch), 128):
+                part = batch.iloc[at : at + 128]
                 texts = part["text"].tolist()
                 ids = pieces.encode(texts)
-                yield pd.DataFrame({"doc_id": part["doc_id"].array, "ids": [x.view("<i4") for x in ids], "same_as_library": pieces.same_as_library(texts, ids)})
+                out = {"doc_id": part["doc_id"].array, "ids": ids, "same_as_library": pieces.same_as_library(texts, ids)}
+                yield pd.DataFrame(out | ({"decoded": pieces.decode(ids)} if decode else {}))
 
-    texts = keyed_texts(docs, id_col, text_col).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    id_type = docs.schema[id_col].dataType.simpleString()
-    return texts.mapInPandas(encode, f"doc_id {id_type}, ids array<int>, same_as_library boolean")
+    # Ids pass through Python as strings: beside a null, whole numbers would turn into floats.
+    texts = keyed_texts(docs, id_col, text_col).select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
+    encoded = texts.mapInPandas(encode, "doc_id string, ids array<int>, same_as_library boolean" + ", decoded string" * decode)
+    return encoded.withColumn("doc_id", F.col("doc_id").cast(docs.schema[id_col].dataType))
 
 
 def decode_ids(ids: str, model_file: str | None = None):
@@ -232,8 +207,7 @@ def decode_ids(ids: str, model_file: str | None = None):
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode all documents and decode them again: counts, a checksum of the ids, and one of the decoded text."""
-    encoded = encode_texts(corpus_table(spark, data_dir, "documents"))
-    return encoded.select("doc_id", "ids", "same_as_library", decode_ids("ids").alias("decoded")).select(
+    return encode_texts(corpus_table(spark, data_dir, "documents"), decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_pieces"),
         F.xxhash64("ids").alias("ids_hash"),
