@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsekit.llm.tables import corpus_table, keyed_texts
-from lapsekit.llm.token_files import TOKENIZER_FILE, word_tokenizer
+from lapsekit.llm.token_files import TOKENIZER_FILE, word_token_counter
 
 CAPACITIES = (2048, 4096, 8192, 16384)
 
@@ -125,11 +125,11 @@ def token_lengths(docs: DataFrame, tokenizer_file: str | None = None, id_col: st
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = word_tokenizer(path)
+        counter = word_token_counter(path)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.iloc[at : at + 256]
-                yield pd.DataFrame({"doc_id": part["doc_id"].array, "n_tokens": [len(ids) // 4 + 1 for ids in encoder.encode(part["text"].tolist())]})
+                yield pd.DataFrame({"doc_id": part["doc_id"].array, "n_tokens": [n + 1 for n in counter.encode(part["text"].tolist())]})
 
     texts = keyed_texts(docs, id_col, text_col).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInPandas(count, f"doc_id {docs.schema[id_col].dataType.simpleString()}, n_tokens long")

@@ -109,6 +109,13 @@ def word_tokenizer(tokenizer_file: str) -> WordEncoder:
     return WordEncoder(lambda words: ids_by_word(tokenizer, words), _spaced_words)
 
 
+@cache
+def word_token_counter(tokenizer_file: str) -> WordEncoder:
+    """Like :func:`word_tokenizer`, but gives the number of ids alone, which takes less memory."""
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    return WordEncoder(lambda words: (len(ids) // 4 for ids in ids_by_word(tokenizer, words)), _spaced_words, join=sum)
+
+
 def write_token_files(
     docs: DataFrame,
     path: str,

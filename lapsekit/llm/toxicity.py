@@ -63,6 +63,11 @@ class ExampleIndex:
             self._postings[m] = at, w, blocks, np.append(starts, len(at)), np.maximum.reduceat(w, starts)
         self._votes: dict[tuple, tuple[float, list[int]]] = {}
 
+    def forget(self) -> None:
+        """Drop what was remembered about words and texts, which a task does when it ends."""
+        self._of_word.clear()
+        self._votes.clear()
+
     def _vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
         numbers = np.array(sorted(counts))
         weights = (1 + np.log([counts[n] for n in numbers.tolist()])) * self._idf[numbers]
@@ -196,6 +201,7 @@ def score_texts(docs: DataFrame, index: ExampleIndex, id_col: str = "doc_id", te
         for batch in batches:
             found = [shared.value.score(t) for t in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"].array, "score": [s for s, _ in found], "evidence": [e for _, e in found]})
+        shared.value.forget()
 
     texts = keyed_texts(docs, id_col, text_col).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     id_type = docs.schema[id_col].dataType.simpleString()
@@ -207,8 +213,10 @@ def toxic_score(spark: SparkSession, index: ExampleIndex, text_col: str = "text"
     shared = spark.sparkContext.broadcast(index)
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.score(t)[0] for t in texts], dtype="float64")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([shared.value.score(t)[0] for t in texts], dtype="float64")
+        shared.value.forget()
 
     return score(F.coalesce(F.col(text_col), F.lit("")))
 
