@@ -40,6 +40,11 @@ def chi_square_quantile(p: float, degrees: int) -> float:
     return high
 
 
+def scaled(vectors: np.ndarray) -> np.ndarray:
+    """Vectors (one a row) brought near length one by powers of two: no digit is lost, and no square overflows or vanishes."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
 class ProjectedTree:
     """Vectors in a kd-tree over their low-dimensional projections."""
 
@@ -137,13 +142,13 @@ def nearest_vectors(
                 part = pd.concat(held)
                 if part.empty:
                     return
-                held_vectors = np.stack(part["vector"].to_list())
+                held_vectors = scaled(np.stack(part["vector"].to_list()))
                 projection = np.random.default_rng(seed).standard_normal((held_vectors.shape[1], projected))
                 tree = ProjectedTree(part["id"].to_numpy(), held_vectors, projection)
                 held = []
             out = []
             for query_id, query in zip(batch["id"][asks], batch["vector"][asks], strict=True):
-                out += [(query_id, i, c) for i, c in zip(*tree.search(query_id, np.asarray(query), k, stop), strict=True)]
+                out += [(query_id, i, c) for i, c in zip(*tree.search(query_id, scaled(np.asarray(query)[None])[0], k, stop), strict=True)]
             yield pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
 
     found = (

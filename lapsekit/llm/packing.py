@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsekit.llm.tables import corpus_table, keyed_texts
+from lapsekit.llm.tables import corpus_table, id_texts, keyed_texts, typed_ids
 from lapsekit.llm.token_files import TOKENIZER_FILE, word_token_counter
 
 CAPACITIES = (2048, 4096, 8192, 16384)
@@ -102,7 +102,8 @@ def pack_documents(
         parts = list(batches)
         if not parts:
             return
-        part = pd.concat(parts, ignore_index=True)
+        # In a fixed order, so a task that runs again places equal lengths the same way.
+        part = pd.concat(parts, ignore_index=True).sort_values(["doc_id", "piece"], ignore_index=True)
         bins, offsets, final = pack_lengths(part["n_tokens"].to_numpy(), capacities)
         filled = np.bincount(bins, weights=part["n_tokens"], minlength=len(final)).astype(np.int64)
         yield part.assign(
@@ -112,12 +113,12 @@ def pack_documents(
             filled=filled[bins],
         )
 
-    id_type = lengths.schema[id_col].dataType.simpleString()
-    return pieces.repartition(tasks).mapInPandas(
+    packed = id_texts(pieces.repartition(tasks)).mapInPandas(
         pack,
-        f"doc_id {id_type}, piece long, piece_start long, n_tokens long, "
+        "doc_id string, piece long, piece_start long, n_tokens long, "
         "sequence_id long, sequence_start long, capacity long, filled long",
     )
+    return typed_ids(packed, lengths, id_col)
 
 
 def token_lengths(docs: DataFrame, tokenizer_file: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -132,7 +133,7 @@ def token_lengths(docs: DataFrame, tokenizer_file: str | None = None, id_col: st
                 yield pd.DataFrame({"doc_id": part["doc_id"].array, "n_tokens": [n + 1 for n in counter.encode(part["text"].tolist())]})
 
     texts = keyed_texts(docs, id_col, text_col).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInPandas(count, f"doc_id {docs.schema[id_col].dataType.simpleString()}, n_tokens long")
+    return typed_ids(id_texts(texts).mapInPandas(count, "doc_id string, n_tokens long"), docs, id_col)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

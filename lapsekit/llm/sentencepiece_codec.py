@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
-from lapsekit.llm.tables import corpus_table, keyed_texts
+from lapsekit.llm.tables import corpus_table, id_texts, keyed_texts, typed_ids
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
@@ -183,10 +183,9 @@ def encode_texts(docs: DataFrame, model_file: str | None = None, id_col: str = "
                 out = {"doc_id": part["doc_id"].array, "ids": ids, "same_as_library": pieces.same_as_library(texts, ids)}
                 yield pd.DataFrame(out | ({"decoded": pieces.decode(ids)} if decode else {}))
 
-    # Ids pass through Python as strings: beside a null, whole numbers would turn into floats.
-    texts = keyed_texts(docs, id_col, text_col).select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
-    encoded = texts.mapInPandas(encode, "doc_id string, ids array<int>, same_as_library boolean" + ", decoded string" * decode)
-    return encoded.withColumn("doc_id", F.col("doc_id").cast(docs.schema[id_col].dataType))
+    texts = keyed_texts(docs, id_col, text_col).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    encoded = id_texts(texts).mapInPandas(encode, "doc_id string, ids array<int>, same_as_library boolean" + ", decoded string" * decode)
+    return typed_ids(encoded, docs, id_col)
 
 
 def decode_ids(ids: str, model_file: str | None = None):

@@ -19,3 +19,13 @@ def keyed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     read nor able to clash with the columns an operator makes.
     """
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+
+
+def id_texts(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``doc_id`` as text, for the way through pandas, where whole numbers beside a null turn into floats."""
+    return docs.withColumn("doc_id", F.col("doc_id").cast("string"))
+
+
+def typed_ids(result: DataFrame, docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``result`` with the text ids turned back into the type they have in ``docs``."""
+    return result.withColumn("doc_id", F.col("doc_id").cast(docs.schema[id_col].dataType))

@@ -30,7 +30,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from lapsekit.llm.tables import corpus_table, keyed_texts
+from lapsekit.llm.tables import corpus_table, id_texts, keyed_texts, typed_ids
 from lapsekit.session import scratch_path
 
 BYTE_BPE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -201,8 +201,7 @@ def align_documents(
     folder = os.environ.get("TOKENIZER_DIR", "")
     files = byte_bpe_file or os.path.join(folder, BYTE_BPE_FILE), piece_file or os.path.join(folder, PIECE_FILE)
     spark = docs.sparkSession
-    # Ids pass through Python as strings: beside a null, whole numbers would turn into floats.
-    texts = keyed_texts(docs, id_col, text_col).select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = id_texts(keyed_texts(docs, id_col, text_col).select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     count_links(texts, files).write.parquet(f"{path}/links")
     links = spark.read.parquet(f"{path}/links")
     frequent = (
@@ -238,8 +237,8 @@ def align_documents(
         aligned.select("row", F.explode("others").alias("pair")).join(links, "pair")
         .groupBy("row").agg(F.sum("n").alias("more_count"), F.sum(F.col("best").cast("long")).alias("more_best"))
     )
-    return aligned.join(rest, "row", "left").select(
-        F.col("doc_id").cast(docs.schema[id_col].dataType), "n_a", "n_b", "n_groups", "n_links",
+    return typed_ids(aligned, docs, id_col).join(rest, "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links",
         (F.col("n_best") + F.coalesce("more_best", F.lit(0))).alias("n_best"),
         (F.col("count_sum") + F.coalesce("more_count", F.lit(0))).alias("count_sum"),
         "groups_sha256",

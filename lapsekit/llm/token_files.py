@@ -31,7 +31,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lapsekit.llm.tables import corpus_table, keyed_texts
+from lapsekit.llm.tables import corpus_table, id_texts, keyed_texts, typed_ids
 from lapsekit.llm.word_encoder import WordEncoder
 from lapsekit.session import scratch_path
 
@@ -164,12 +164,11 @@ def write_token_files(
             writer.close()
 
     texts = keyed_texts(docs, id_col, text_col).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    id_type = docs.schema[id_col].dataType.simpleString()
-    (
-        texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-        .mapInPandas(write, f"doc_id {id_type}, file string, file_no int, frame int, frame_start long, file_start long, n_tokens long")
-        .write.parquet(f"{path}/index")
+    written = (
+        id_texts(texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
+        .mapInPandas(write, "doc_id string, file string, file_no int, frame int, frame_start long, file_start long, n_tokens long")
     )
+    typed_ids(written, docs, id_col).write.parquet(f"{path}/index")
     index = docs.sparkSession.read.parquet(f"{path}/index")
     earlier = W.orderBy("file_no").rowsBetween(W.unboundedPreceding, -1)  # over one row a file
     files = index.groupBy("file_no").agg(F.sum("n_tokens").alias("n")).select("file_no", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("earlier"))
@@ -204,8 +203,7 @@ def read_token_files(index: DataFrame, path: str) -> DataFrame:
             if source:
                 source.close()
 
-    id_type = index.schema["doc_id"].dataType.simpleString()
-    return index.sortWithinPartitions("file_no", "frame").mapInPandas(read, f"doc_id {id_type}, start long, n_tokens long, ids binary")
+    return typed_ids(id_texts(index.sortWithinPartitions("file_no", "frame")).mapInPandas(read, "doc_id string, start long, n_tokens long, ids binary"), index)
 
 
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsekit.llm.tables import corpus_table, keyed_texts
+from lapsekit.llm.tables import corpus_table, id_texts, keyed_texts, typed_ids
 
 MAX_EXAMPLES = 20_000
 MAX_MARKS = 5_000
@@ -204,8 +204,7 @@ def score_texts(docs: DataFrame, index: ExampleIndex, id_col: str = "doc_id", te
         shared.value.forget()
 
     texts = keyed_texts(docs, id_col, text_col).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    id_type = docs.schema[id_col].dataType.simpleString()
-    return texts.mapInPandas(score, f"doc_id {id_type}, score double, evidence array<long>")
+    return typed_ids(id_texts(texts).mapInPandas(score, "doc_id string, score double, evidence array<long>"), docs, id_col)
 
 
 def toxic_score(spark: SparkSession, index: ExampleIndex, text_col: str = "text") -> Column:
