@@ -40,21 +40,22 @@ def ordered_index(df: DataFrame, order: list[Column | str], name: str = "_index"
     return joined.select(*df.columns, position.cast("long").alias(name))
 
 
-def running_total(df: DataFrame, order: list[str], size: str, name: str) -> DataFrame:
-    """``df`` with the sum of ``size`` over all rows before each one in the given order.
+def running_totals(df: DataFrame, order: list[str], totals: dict[str, str]) -> DataFrame:
+    """``df`` with sums over all rows before each one in the given order; ``totals`` maps summed columns to new names.
 
     One distributed sort; each sorted partition adds up its own rows and starts
     where the partitions before it end.
     """
     checkpoint_root(df.sparkSession)
     placed = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
-    sizes = placed.groupBy(F.col("_part").alias("_p")).agg(F.sum(size).alias("_n"))
+    sizes = placed.groupBy(F.col("_part").alias("_p")).agg(*[F.sum(c).alias(f"_n_{c}") for c in totals])
     before = (Window.unboundedPreceding, -1)
+    parts, rows = Window.orderBy("_p").rowsBetween(*before), Window.partitionBy("_part").orderBy(*order).rowsBetween(*before)
     # One row per sorted partition: bounded by the partition count, so broadcast.
-    offsets = sizes.select("_p", F.coalesce(F.sum("_n").over(Window.orderBy("_p").rowsBetween(*before)), F.lit(0)).alias("_off"))
-    within = F.coalesce(F.sum(size).over(Window.partitionBy("_part").orderBy(*order).rowsBetween(*before)), F.lit(0))
-    return placed.withColumn(name, within).join(F.broadcast(offsets), F.col("_part") == F.col("_p")).select(
-        *df.columns, (F.col("_off") + F.col(name)).alias(name)
+    offsets = sizes.select("_p", *[F.coalesce(F.sum(f"_n_{c}").over(parts), F.lit(0)).alias(f"_off_{c}") for c in totals])
+    within = placed.withColumns({f"_in_{c}": F.coalesce(F.sum(c).over(rows), F.lit(0)) for c in totals})
+    return within.join(F.broadcast(offsets), F.col("_part") == F.col("_p")).select(
+        *df.columns, *[(F.col(f"_off_{c}") + F.col(f"_in_{c}")).alias(name) for c, name in totals.items()]
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsekit.operators import metrics as M
-from lapsekit.operators.preparation import ordered_index
+from lapsekit.operators.preparation import ordered_index, running_totals
 from lapsekit.session import scratch_path
 from lapsekit.sources.tables import model_scores
 
@@ -117,6 +117,42 @@ def churn_gain_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return gain_table(latest_model_scores(spark, data_dir).filter(F.col("label").isNotNull()))
 
 
+def best_thresholds(scores: DataFrame) -> DataFrame:
+    """Per model the cut-off with the best F1 on churners, the F1 of the cut-off 0.5, and the area under the ROC curve.
+
+    ``scores`` hold labelled rows.  Equal probabilities are counted together, and
+    running counts over one sort of all models give the churners above each cut-off.
+    """
+    churner = F.col("label") == 1
+    cuts = scores.groupBy("model_name", (-F.col("churn_probability")).alias("_down")).agg(
+        F.count(F.when(churner, 1)).alias("churners"), F.count(F.when(~churner, 1)).alias("others")
+    )
+    ranked = running_totals(cuts, ["model_name", "_down"], {"churners": "churners_before", "others": "others_before"})
+    models = ranked.groupBy("model_name").agg(
+        F.min("churners_before").alias("c0"), F.min("others_before").alias("o0"), F.sum("churners").alias("all_churners"), F.sum("others").alias("all_others")
+    )
+    above = F.col("churners_before") - F.col("c0")
+    hits, false_alarms = above + F.col("churners"), F.col("others_before") - F.col("o0") + F.col("others")
+    f1 = F.coalesce(F.try_divide(2 * hits, hits + false_alarms + F.col("all_churners")), F.lit(0.0))
+    cut = F.struct(f1.alias("f1"), (-F.col("_down")).alias("threshold"), (hits / (hits + false_alarms)).alias("precision"), F.try_divide(hits, F.col("all_churners")).alias("recall"))
+    predicted = F.col("_down") < -0.5
+    wins = F.sum(F.col("others") * (above + F.col("churners") / 2))
+    return (
+        ranked.join(F.broadcast(models), "model_name")  # one row a model
+        .groupBy("model_name", "all_churners", "all_others")
+        .agg(F.max(cut).alias("best"), F.coalesce(F.max_by(f1, F.when(predicted, F.col("_down"))), F.lit(0.0)).alias("default_f1"), wins.alias("wins"))
+        .select(
+            "model_name", "best.threshold", F.col("best.f1").alias("best_f1"), "best.precision", "best.recall", "default_f1",
+            F.try_divide("wins", F.col("all_churners") * F.col("all_others")).alias("roc_auc"),
+        )
+    )
+
+
+def churn_threshold_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut-offs for the latest labelled scores of each model."""
+    return best_thresholds(latest_model_scores(spark, data_dir).filter(F.col("label").isNotNull() & ~F.isnan("churn_probability")))
+
+
 _LABELLED = "SELECT * FROM model_scores WHERE label IS NOT NULL"
 _COUNTS = f"""
 SELECT model_name,
@@ -192,3 +228,14 @@ t AS (SELECT model_name, CAST((10 * rk + n - 1) // n AS INTEGER) AS tenth, count
 SELECT model_name, tenth, rows, churned, churned / rows AS churn_rate, min_probability,
        sum(churned) OVER (PARTITION BY model_name ORDER BY tenth) / nullif(sum(churned) OVER (PARTITION BY model_name), 0) AS gain
 FROM t"""
+CHURN_THRESHOLD_CHOICE_SQL = f"""
+WITH s AS (SELECT * FROM ({LATEST_MODEL_SCORES_SQL}) WHERE label IS NOT NULL AND NOT isnan(churn_probability)),
+d AS (SELECT model_name, churn_probability AS t, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label <> 1) AS neg FROM s GROUP BY 1, 2),
+c AS (SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp, sum(pos) OVER (PARTITION BY model_name) AS p, sum(neg) OVER (PARTITION BY model_name) AS n
+      FROM d WINDOW w AS (PARTITION BY model_name ORDER BY t DESC)),
+f AS (SELECT *, coalesce(2 * tp / nullif(tp + fp + p, 0), 0) AS f1 FROM c)
+SELECT model_name, arg_max(t, (f1, t)) AS threshold, max(f1) AS best_f1, arg_max(tp / (tp + fp), (f1, t)) AS precision,
+       arg_max(tp / nullif(p, 0), (f1, t)) AS recall,
+       coalesce(2 * sum(pos) FILTER (WHERE t > 0.5) / nullif(sum(pos + neg) FILTER (WHERE t > 0.5) + max(p), 0), 0) AS default_f1,
+       sum(neg * (tp - pos / 2)) / nullif(max(p) * max(n), 0) AS roc_auc
+FROM f GROUP BY model_name"""

@@ -7,6 +7,7 @@ import pytest
 from lapsekit.plans import curation, month_series
 from lapsekit.plans import panel_queries as pq
 from lapsekit.plans import report_queries as rq
+from lapsekit.plans import retention
 from lapsekit.plans import score_queries as sq
 from tests.helpers import assert_matches_sql, duck
 
@@ -28,6 +29,8 @@ CASES = [
     (rq.customer_concentration, rq.CUSTOMER_CONCENTRATION_SQL, ["customer_id"]),
     (pq.monthly_plan_moves, rq.MONTHLY_PLAN_MOVES_SQL_TEMPLATE.format(panel=pq.PANEL_SQL), ["month"]),
     (sq.churn_gain_table, sq.CHURN_GAIN_TABLE_SQL, ["model_name", "tenth"]),
+    (sq.churn_threshold_choice, sq.CHURN_THRESHOLD_CHOICE_SQL, ["model_name"]),
+    (retention.customer_survival_curve, retention.CUSTOMER_SURVIVAL_CURVE_SQL, ["first_plan", "month"]),
     (month_series.monthly_customer_panel, month_series.MONTHLY_CUSTOMER_PANEL_SQL, ["customer_id", "month"]),
     (month_series.cohort_retention, month_series.COHORT_RETENTION_SQL, ["cohort", "months_since"]),
     (curation.curated_feed_build, curation.CURATED_FEED_BUILD_SQL, ["row_id"]),
