@@ -34,7 +34,7 @@ from lapsekit.llm.tables import corpus_table, id_texts, keyed_texts, typed_ids
 from lapsekit.session import scratch_path
 
 BYTE_BPE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
-CHARS_AT_ONCE = 8 << 20
+CHARS_AT_ONCE, WORDS_AT_ONCE = 8 << 20, 1 << 13
 MAX_SHARED_PAIRS = 1_000_000
 # How the byte-level BPE cuts a text before it merges bytes.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -79,7 +79,7 @@ class AlignedWords:
     """Distinct words of a batch; ``links`` holds the linked id pairs of all of them, one word after the other."""
 
     counts: np.ndarray  # a row a word: tokens of both kinds, groups, links, and whether both give the word's bytes
-    groups: list[str]
+    groups: list[str]  # as text; empty where not asked for
     links: np.ndarray  # first id * 2^32 + second id
 
 
@@ -99,27 +99,45 @@ class Aligner:
         most = max(len(self._first_sizes), len(self._second_bytes))
         self._names = np.array([[f"{i}{separator}" for i in range(most)] for separator in ",|;\n"], object)
 
-    def words(self, words: list[str]) -> AlignedWords:
-        """Align distinct words, all strung together as one sequence of bytes."""
-        first = [self._first.encode_ordinary(" " + w) for w in words]
+    def words(self, words: list[str], with_groups: bool = True) -> AlignedWords:
+        """Align distinct words, some thousand at a time, to bound the memory of their tokens."""
+        parts = [self._align(with_groups, words[at : at + WORDS_AT_ONCE]) for at in range(0, max(1, len(words)), WORDS_AT_ONCE)]
+        return AlignedWords(np.concatenate([p.counts for p in parts]), [g for p in parts for g in p.groups], np.concatenate([p.links for p in parts]))
+
+    def _encode_first(self, words: list[str]) -> list[int]:
+        """The byte-level BPE's ids of all words, each with a space before it."""
+        if all(w and not w[0].isspace() for w in words):  # then it cuts before each of these spaces
+            return self._first.encode_ordinary("".join([" " + w for w in words]))
+        return [i for w in words for i in self._first.encode_ordinary(" " + w)]
+
+    def _align(self, with_groups: bool, words: list[str]) -> AlignedWords:
+        """Align words that are strung together as one sequence of bytes."""
         second = self._second.encode(words, num_threads=1)
-        piece = self._second_bytes.__getitem__
         # The byte-level BPE never changes a text, the other one may.
-        usable = [b"".join(map(piece, ids)) == (" " + w).encode() for w, ids in zip(words, second, strict=True)]
-        first, second = ([ids if good else [] for ids, good in zip(x, usable, strict=True)] for x in (first, second))
-        n_a, n_b = (np.fromiter(map(len, x), np.int64, len(x)) for x in (first, second))
-        a, b = (np.fromiter(chain.from_iterable(x), np.int64, n.sum()) for x, n in ((first, n_a), (second, n_b)))
+        usable = np.ones(len(words), bool)
+        piece = self._second_bytes.__getitem__
+        if b"".join(map(piece, chain.from_iterable(second))) != "".join([" " + w for w in words]).encode():
+            usable[:] = [b"".join(map(piece, ids)) == (" " + w).encode() for w, ids in zip(words, second, strict=True)]
+            second = [ids if good else [] for ids, good in zip(second, usable, strict=True)]
+        good_words = words if usable.all() else [w for w, good in zip(words, usable, strict=True) if good]
+        a, b = np.array(self._encode_first(good_words), np.int64), np.array(list(chain.from_iterable(second)), np.int64)
         a_ends, b_ends = np.cumsum(self._first_sizes[a]), np.cumsum(self._second_sizes[b])
-        word_ends = np.concatenate(([0], a_ends))[np.cumsum(n_a)]
+        n_b = np.fromiter(map(len, second), np.int64, len(second))
+        word_ends = np.concatenate(([0], b_ends))[np.cumsum(n_b)]
+        n_a = np.diff(np.searchsorted(a_ends, word_ends, side="right"), prepend=0)
 
         behind_a, behind_b = (dict(zip(ends.tolist(), range(1, len(ends) + 1), strict=True)) for ends in (a_ends, b_ends))
         common = sorted(behind_a.keys() & behind_b.keys())
         a_cuts, b_cuts = (np.fromiter(map(behind.__getitem__, common), np.int64, len(common)) for behind in (behind_a, behind_b))
         # Between two neighbouring ends of either kind lies the overlap of one linked pair.
-        ends = np.union1d(a_ends, b_ends)
-        links = a[np.searchsorted(a_ends, ends)] << 32 | b[np.searchsorted(b_ends, ends)]
+        is_end = np.zeros((2, word_ends[-1] + 1 if len(words) else 1), np.int64)
+        is_end[0, a_ends], is_end[1, b_ends] = 1, 1
+        ends = np.flatnonzero(is_end.any(axis=0))
+        at_a, at_b = (np.cumsum(is_end, axis=1) - is_end)[:, ends]  # tokens that end before
         n_groups, n_links = (np.diff(np.searchsorted(x, word_ends, side="right"), prepend=0) for x in (np.array(common), ends))
-        return AlignedWords(np.column_stack((n_a, n_b, n_groups, n_links, usable)).astype(np.int64), self._group_texts(a, b, a_cuts, b_cuts, n_b), links)
+        return AlignedWords(
+            np.column_stack((n_a, n_b, n_groups, n_links, usable)).astype(np.int64), self._group_texts(a, b, a_cuts, b_cuts, n_b) if with_groups else [], a[at_a] << 32 | b[at_b]
+        )
 
     def _group_texts(self, a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray, n_b: np.ndarray) -> list[str]:
         """The groups of each word as text; the cuts say behind how many ids each group ends."""
@@ -138,7 +156,7 @@ def aligner(byte_bpe_file: str, piece_file: str) -> Aligner:
     return Aligner(byte_bpe_file, piece_file)
 
 
-def _aligned_slices(batches: Iterator[pd.DataFrame], files: tuple[str, str]) -> Iterator[tuple[pd.DataFrame, AlignedWords, list[np.ndarray]]]:
+def _aligned_slices(batches: Iterator[pd.DataFrame], files: tuple[str, str], with_groups: bool = True) -> Iterator[tuple[pd.DataFrame, AlignedWords, list[np.ndarray]]]:
     """Some million characters at a time: the rows, their distinct words, and which words each text has.
 
     Texts that can't be aligned are left without words.
@@ -150,7 +168,7 @@ def _aligned_slices(batches: Iterator[pd.DataFrame], files: tuple[str, str]) ->
             split = [spaced_words(t) if t else [] for t in part["text"]]
             distinct = list(set().union(*split))
             number = dict(zip(distinct, range(len(distinct)), strict=True)).__getitem__
-            words = align_words(distinct)
+            words = align_words(distinct, with_groups)
             usable = words.counts[:, 4] == 1
             own = [np.fromiter(map(number, s), np.int64, len(s)) for s in split]
             yield part, words, [x if usable[x].all() else x[:0] for x in own]
@@ -163,8 +181,8 @@ def count_links(texts: DataFrame, files: tuple[str, str]) -> DataFrame:
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, words, own in _aligned_slices(batches, files):
-            times = np.bincount(np.concatenate(own), minlength=len(words.groups))
+        for _, words, own in _aligned_slices(batches, files, with_groups=False):
+            times = np.bincount(np.concatenate(own), minlength=len(words.counts))
             pairs, place = np.unique(words.links, return_inverse=True)
             n = np.bincount(place, weights=np.repeat(times, words.counts[:, 3]), minlength=len(pairs)).astype(np.int64)
             yield pd.DataFrame({"pair": pairs[n > 0], "n": n[n > 0]})
