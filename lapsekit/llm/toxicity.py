@@ -1,11 +1,14 @@
 """Score texts for toxicity by their nearest labelled examples.
 
-Training looks for word beginnings and whole words that mark toxic examples,
-and weighs each example's marks by TF-IDF.  A text is scored by the votes of
-the examples nearest to it in cosine, weighted by their similarity, which also
-serve as evidence.  The search is exact: examples lie in blocks, an inverted
-index keeps each mark's largest weight in every block, and blocks that cannot
-hold a nearer example are skipped.
+A text is a TF-IDF vector of all its words, together with its marks: word
+beginnings and whole words that training finds more often in toxic examples.
+Marks carry most of the length of a vector that has any, so that a few insults
+count in a long text.  A text is scored by the votes of the examples nearest to
+it in cosine, weighted by their similarity, which also serve as evidence; a
+curve fitted to the examples' own votes turns these into chances.  The search
+is exact: common words are multiplied out for many texts at once; for all other
+features an inverted index keeps the largest weight in every block of examples,
+and blocks that cannot hold a nearer example are skipped.
 """
 
 from __future__ import annotations
@@ -14,22 +17,28 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsekit.llm.tables import corpus_table, id_texts, keyed_texts, typed_ids
 
-MAX_EXAMPLES = 20_000
+MAX_EXAMPLES = 4_000
 MAX_MARKS = 5_000
 MIN_EVIDENCE = 24.0
 MIN_EVIDENCE_SHARE = 0.25
 MIN_LIFT = 3.0
 NEIGHBOURS = 15
 PRIOR_WEIGHT = 0.5
-BLOCK = 64
+MARK_SHARE = 0.9
+BLOCK, TEXTS_AT_ONCE = 64, 64
+COMMON = 0.02
+ROUNDING = 2e-5
+WORD = np.uint64(1 << 63)
 _words = re.compile(r"[^\W\d_]+").findall
 
 
@@ -38,89 +47,162 @@ def word_marks(word: str) -> list[str]:
     return [word + " "] + [word[:n] for n in range(3, min(8, len(word)) + 1)]
 
 
-class ExampleIndex:
-    """Labelled examples as unit TF-IDF vectors in a block-max inverted index."""
+class TextFeatures:
+    """Counts the words of a text and its marks, which are named by their position in ``marks``."""
 
-    def __init__(self, marks: dict[str, float], examples: list[tuple[int, int, dict[str, int]]], background: float):
-        """``marks`` gives each mark's inverse document frequency, ``examples`` id, label and mark counts."""
-        self.marks, self.background = marks, background
+    def __init__(self, marks: list[str]):
         self._numbers = {m: i for i, m in enumerate(marks)}
-        self._idf = np.array(list(marks.values()))
         self._of_word: dict[str, list[int]] = {}
-        vectors = [(i, y, self._vector({self._numbers[m]: n for m, n in counts.items()})) for i, y, counts in examples if counts]
-        # Examples that share their strongest mark lie together, so few blocks hold a mark.
-        vectors.sort(key=lambda v: (v[2][0][np.argmax(v[2][1])], v[0]))
-        self.ids = np.array([v[0] for v in vectors], np.int64)
-        self.labels = np.array([v[1] for v in vectors], float)
-        postings: dict[int, list[tuple[int, float]]] = {}
-        for at, (_, _, (numbers, weights)) in enumerate(vectors):
-            for m, w in zip(numbers.tolist(), weights.tolist(), strict=True):
-                postings.setdefault(m, []).append((at, w))
-        self._postings = {}
-        for m, entries in postings.items():
-            at, w = np.array([e[0] for e in entries]), np.array([e[1] for e in entries])
-            blocks, starts = np.unique(at // BLOCK, return_index=True)
-            self._postings[m] = at, w, blocks, np.append(starts, len(at)), np.maximum.reduceat(w, starts)
-        self._votes: dict[tuple, tuple[float, list[int]]] = {}
 
     def forget(self) -> None:
-        """Drop what was remembered about words and texts, which a task does when it ends."""
         self._of_word.clear()
-        self._votes.clear()
-
-    def _vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        numbers = np.array(sorted(counts))
-        weights = (1 + np.log([counts[n] for n in numbers.tolist()])) * self._idf[numbers]
-        return numbers, weights / np.sqrt((weights**2).sum())
-
-    def count_marks(self, text: str) -> dict[int, int]:
-        found: dict[int, int] = {}
-        for word, n in Counter(_words(text.lower())).items():
-            marks = self._of_word.get(word)
-            if marks is None:
+
+    def count(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Keys (mark numbers, then hashes of words, all of which have the top bit) and how often each occurs."""
+        words = Counter(_words(text.lower()))
+        marks: dict[int, int] = {}
+        for word, n in words.items():
+            own = self._of_word.get(word)
+            if own is None:
                 if len(self._of_word) > 200_000:
                     self._of_word.clear()
-                marks = self._of_word[word] = [self._numbers[m] for m in word_marks(word) if m in self._numbers]
-            for m in marks:
-                found[m] = found.get(m, 0) + n
-        return found
-
-    def nearest(self, counts: dict[int, int], k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the ``k`` nearest examples that share a mark, nearest first."""
-        numbers, weights = self._vector(counts)
-        query = [(w, *self._postings[m]) for m, w in zip(numbers.tolist(), weights.tolist(), strict=True) if m in self._postings]
-        bound = np.zeros(len(self.ids) // BLOCK + 1)
-        for w, _, _, blocks, _, largest in query:
-            bound[blocks] += w * largest
-        best, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for b in np.argsort(-bound, kind="stable").tolist():
-            if bound[b] <= 0 or len(best) == k and bound[b] < cosines[-1]:
-                break
-            sums = np.zeros(BLOCK)
-            for w, at, weight, blocks, starts, _ in query:
-                i = np.searchsorted(blocks, b)
-                if i < len(blocks) and blocks[i] == b:
-                    span = slice(starts[i], starts[i + 1])
-                    sums[at[span] - b * BLOCK] += w * weight[span]
-            hit = np.flatnonzero(sums)
-            best, cosines = np.concatenate((best, hit + b * BLOCK)), np.concatenate((cosines, sums[hit]))
-            order = np.lexsort((best, -cosines))[:k]
-            best, cosines = best[order], cosines[order]
-        return best, cosines
-
-    def score(self, text: str) -> tuple[float, list[int]]:
-        """Estimated chance that the text is toxic, and the ids of the examples that voted."""
-        counts = self.count_marks(text)
-        if not counts:
-            return self.background, []
-        key = tuple(sorted(counts.items()))
-        if key not in self._votes:
-            if len(self._votes) > 100_000:
-                self._votes.clear()
-            at, cosines = self.nearest(counts)
-            vote = (cosines @ self.labels[at] + PRIOR_WEIGHT * self.background) / (cosines.sum() + PRIOR_WEIGHT)
-            self._votes[key] = float(np.clip(vote, 0, 1)), self.ids[at].tolist()
-        return self._votes[key]
+                own = self._of_word[word] = [self._numbers[m] for m in word_marks(word) if m in self._numbers]
+            for m in own:
+                marks[m] = marks.get(m, 0) + n
+        size = len(marks) + len(words)
+        keys = np.fromiter(chain(marks, map(xxhash.xxh3_64_intdigest, words)), np.uint64, size)
+        keys[len(marks) :] |= WORD
+        return keys, np.fromiter(chain(marks.values(), words.values()), float, size)
+
+
+def _spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions from each start up to its end, and the length of each span."""
+    sizes = ends - starts
+    return np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum()), sizes
+
+
+class ExampleIndex:
+    """Labelled examples as unit TF-IDF vectors in a block-max inverted index."""
+
+    def __init__(self, marks: list[str], examples: list[tuple[int, int, np.ndarray, np.ndarray]], background: float):
+        """``examples`` are ids, labels, feature keys and their counts; texts without words get the vote ``background``."""
+        self.features, self.background = TextFeatures(marks), background
+        self.slope, self.shift = None, 0.0
+        n = len(examples)
+        own = np.repeat(np.arange(n), [len(e[2]) for e in examples])
+        self._keys, numbers, held = np.unique(np.concatenate([e[2] for e in examples] or [np.zeros(0, np.uint64)]), return_inverse=True, return_counts=True)
+        self._n_marks = int(np.searchsorted(self._keys, WORD))
+        self._idf = np.log((n + 1) / np.append(held, 1))  # the last one is for words that no example holds
+        counts = np.concatenate([e[3] for e in examples] or [np.zeros(0)])
+        weights = self._unit(numbers, counts, own, n)
+
+        # Examples that share their strongest mark or else their strongest common word lie together, so few blocks are near a text.
+        common = held >= max(2, COMMON * n)
+        telling = np.where((numbers < self._n_marks) | common[numbers], weights, 0.0)
+        by_strength = np.lexsort((numbers, -telling, own))
+        firsts = by_strength[np.unique(own[by_strength], return_index=True)[1]]
+        strongest = np.full(n, -1)
+        strongest[own[firsts]] = numbers[firsts]
+        order = np.argsort(strongest, kind="stable")
+        place = np.empty(n, np.int64)
+        place[order] = np.arange(n)
+        self.ids = np.array([examples[i][0] for i in order], np.int64)
+        self.labels = np.array([examples[i][1] for i in order], float)
+
+        # Common features have a row of weights each, and -1 stands for all others.
+        self._rows = np.append(np.where(common, np.cumsum(common) - 1, -1), -1)
+        self._common = np.zeros((int(common.sum()), n), np.float32)
+        at, rows = place[own], self._rows[numbers]
+        self._common[rows[rows >= 0], at[rows >= 0]] = weights[rows >= 0]
+
+        # Postings of the others by feature and place; an entry is the part of a feature's postings that lies in one block.
+        rare = np.flatnonzero(rows < 0)
+        rare = rare[np.lexsort((at[rare], numbers[rare]))]
+        self._at, self._weights = at[rare].astype(np.int32), weights[rare].astype(np.float32)
+        n_blocks = n // BLOCK + 1
+        parts, starts = np.unique(numbers[rare] * n_blocks + self._at // BLOCK, return_index=True)
+        self._starts = np.append(starts, len(rare)).astype(np.int32)
+        self._blocks = (parts % n_blocks).astype(np.int32)
+        self._largest = np.maximum.reduceat(self._weights, starts) if len(starts) else self._weights
+        self._entries = np.searchsorted(parts // n_blocks, np.arange(len(self._keys) + 2))
+
+    def _unit(self, numbers: np.ndarray, counts: np.ndarray, own: np.ndarray, n: int) -> np.ndarray:
+        """Weights of ``n`` texts' features: marks and words each of unit length, joined so that marks carry their share."""
+        weights = (1 + np.log(counts)) * self._idf[numbers]
+        is_mark = numbers < self._n_marks
+        lengths = np.sqrt(np.bincount(2 * own + is_mark, weights**2, minlength=2 * n)).reshape(n, 2)
+        share = np.where(lengths[:, 1] > 0, MARK_SHARE, 0.0)
+        scale = np.sqrt(np.column_stack((1 - share, share))) / np.where(lengths > 0, lengths, 1.0)
+        return weights * scale[own, is_mark.astype(int)]
+
+    def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int = NEIGHBOURS, without: list[int] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For the features of each text, places and cosines of the ``k`` nearest examples, nearest first.
+
+        ``without`` names an example for each text that isn't its neighbour.
+        """
+        sizes = [len(keys) for keys, _ in texts]
+        own, ends = np.repeat(np.arange(len(texts)), sizes), np.cumsum(sizes)
+        keys = np.concatenate([keys for keys, _ in texts])
+        numbers = np.searchsorted(self._keys, keys)
+        numbers[self._keys[np.minimum(numbers, len(self._keys) - 1)] != keys] = len(self._keys)
+        weights = self._unit(numbers, np.concatenate([counts for _, counts in texts]), own, len(texts))
+        rows = self._rows[numbers]
+        queries = np.zeros((len(texts), len(self._common)), np.float32)
+        queries[own[rows >= 0], rows[rows >= 0]] = weights[rows >= 0]
+        for i, cosines in enumerate(queries @ self._common):
+            rare = np.flatnonzero(rows[ends[i] - sizes[i] : ends[i]] < 0) + ends[i] - sizes[i]
+            skipped = slice(0, 0) if without is None else self.ids == without[i]
+            cosines[skipped] = 0
+            yield self._with_rare(cosines, numbers[rare], weights[rare], k, skipped)
+
+    def _with_rare(self, cosines: np.ndarray, numbers: np.ndarray, weights: np.ndarray, k: int, skipped: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` nearest, given the cosines that common features make and the other features of the text."""
+
+        def least() -> float:
+            return np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0
+
+        entries, sizes = _spans(self._entries[numbers], self._entries[numbers + 1])
+        if len(entries):
+            weights, blocks = np.repeat(weights, sizes), self._blocks[entries]
+            bound = np.bincount(blocks, weights * self._largest[entries])
+            starts = np.arange(0, len(cosines), BLOCK)[: len(bound)]
+            bound += np.maximum.reduceat(cosines[: len(bound) * BLOCK], starts)
+            near = bound[blocks] >= least() - ROUNDING
+            at, sizes = _spans(self._starts[entries[near]], self._starts[entries[near] + 1])
+            cosines = cosines + np.bincount(self._at[at], np.repeat(weights[near], sizes) * self._weights[at], minlength=len(cosines))
+            cosines[skipped] = 0
+        cosines = np.round(cosines.astype(float), 5)
+        found = np.flatnonzero((cosines > 0) & (cosines >= least()))
+        found = found[np.lexsort((self.ids[found], -cosines[found]))[:k]]
+        return found, cosines[found]
+
+    def votes(self, texts: list[str], without: list[int] | None = None) -> Iterator[tuple[float, list[int]]]:
+        """For each text, the share of toxic examples among the nearest, weighted by cosine, and the ids of those that voted."""
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            counted = [self.features.count(t) for t in texts[start : start + TEXTS_AT_ONCE]]
+            if not len(self._keys):
+                yield from ((self.background, []) for _ in counted)
+                continue
+            for at, cosines in self.nearest(counted, without=without and without[start : start + TEXTS_AT_ONCE]):
+                vote = (cosines @ self.labels[at] + PRIOR_WEIGHT * self.background) / (cosines.sum() + PRIOR_WEIGHT)
+                yield float(vote), self.ids[at].tolist()
+
+    def calibrate(self, votes: np.ndarray, labels: np.ndarray) -> None:
+        """Fit the logistic curve that turns votes into chances, with Platt's smoothed targets."""
+        toxic = labels.sum()
+        target = np.where(labels > 0, (toxic + 1) / (toxic + 2), 1 / (len(labels) - toxic + 2))
+        inputs, curve = np.column_stack((votes, np.ones(len(votes)))), np.zeros(2)
+        for _ in range(100):
+            chance = 1 / (1 + np.exp(-inputs @ curve))
+            slope = inputs.T @ (target - chance) - 1e-3 * curve
+            step = np.linalg.solve((inputs * (chance * (1 - chance))[:, None]).T @ inputs + 1e-3 * np.eye(2), slope)
+            curve += step / max(1.0, np.abs(step).max() / 2)
+        self.slope, self.shift = max(0.0, float(curve[0])), float(curve[1])
+
+    def scores(self, texts: list[str]) -> Iterator[tuple[float, list[int]]]:
+        """For each text, the estimated chance that it is toxic, and the ids of the examples that voted."""
+        for vote, voters in self.votes(texts):
+            yield (vote if self.slope is None else 1 / (1 + math.exp(-self.slope * vote - self.shift))), voters
 
 
 def held_out(doc_id: str | Column) -> Column:
@@ -145,12 +227,12 @@ def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
     examples = (
         keyed_texts(docs).where(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id")
         .groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
-        .checkpoint()
+        .repartition(docs.sparkSession.sparkContext.defaultParallelism, "doc_id").checkpoint()
     )
     totals = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
     clean, toxic = totals.get(0, 0), totals.get(1, 0)
     if not toxic or not clean:
-        return ExampleIndex({}, [], float(toxic > 0))
+        return ExampleIndex([], [], float(toxic > 0))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -172,36 +254,46 @@ def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
         .where((F.col("toxic") > 0) & (F.col("toxic") / n >= F.least(F.lit(MIN_LIFT * rate), F.lit(0.5 + rate / 2))))
         .withColumn("evidence", evidence).where(F.col("evidence") >= bar)
         .orderBy(F.desc("evidence"), "mark").limit(MAX_MARKS)
-        .select("mark", F.log((clean + toxic + 1) / n).alias("idf")).collect()
+        .select("mark").collect()
     )
-    marks = {r["mark"]: r["idf"] for r in chosen_marks}
-    bare = ExampleIndex(marks, [], 0.0)
-    names = list(marks)
+    marks = [r["mark"] for r in chosen_marks]
+    features = TextFeatures(marks)
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [bare.count_marks(t) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].array, "toxic": batch["toxic"].array, "marks": [list(c) for c in found], "counts": [list(c.values()) for c in found]})
+            found = [features.count(t) for t in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"].array, "toxic": batch["toxic"].array, "keys": [k.tobytes() for k, _ in found], "counts": [n.tobytes() for _, n in found]})
+
+    rows = examples.select("doc_id", "toxic", "text").mapInPandas(vectors, "doc_id long, toxic int, keys binary, counts binary").orderBy("doc_id").collect()
+    found = [(r["doc_id"], r["toxic"], np.frombuffer(r["keys"], np.uint64), np.frombuffer(r["counts"])) for r in rows]
+    unmarked = [label for _, label, keys, _ in found if not len(keys) or keys.min() >= WORD]
+    index = ExampleIndex(marks, found, sum(unmarked) / max(1, len(unmarked)))
+    shared = docs.sparkSession.sparkContext.broadcast(index)
+
+    def votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            of_others = shared.value.votes(batch["text"].tolist(), without=batch["doc_id"].tolist())
+            yield pd.DataFrame({"vote": [v for v, _ in of_others], "toxic": batch["toxic"].array})
+        shared.value.features.forget()
 
-    rows = examples.select("doc_id", "toxic", "text").mapInPandas(vectors, "doc_id long, toxic int, marks array<int>, counts array<int>").collect()
-    unmarked = [r["toxic"] for r in rows if not r["marks"]]
-    examples_in = [(r["doc_id"], r["toxic"], {names[m]: c for m, c in zip(r["marks"], r["counts"], strict=True)}) for r in rows]
-    return ExampleIndex(marks, examples_in, sum(unmarked) / max(1, len(unmarked)))
+    own_votes = examples.select("doc_id", "toxic", "text").mapInPandas(votes, "vote double, toxic int").toPandas()
+    index.calibrate(own_votes["vote"].to_numpy(), own_votes["toxic"].to_numpy())
+    return index
 
 
 def score_texts(docs: DataFrame, index: ExampleIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``evidence`` (ids of the voting examples) for every row.
 
-    Texts without any mark, empty and null ones among them, get the share of
-    toxic examples among the training examples without marks.
+    Texts without words, empty and null ones among them, have no evidence and
+    score like the share of toxic examples among the examples without marks.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [shared.value.score(t) for t in batch["text"]]
+            found = list(shared.value.scores(batch["text"].tolist()))
             yield pd.DataFrame({"doc_id": batch["doc_id"].array, "score": [s for s, _ in found], "evidence": [e for _, e in found]})
-        shared.value.forget()
+        shared.value.features.forget()
 
     texts = keyed_texts(docs, id_col, text_col).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return typed_ids(id_texts(texts).mapInPandas(score, "doc_id string, score double, evidence array<long>"), docs, id_col)
@@ -214,8 +306,8 @@ def toxic_score(spark: SparkSession, index: ExampleIndex, text_col: str = "text"
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([shared.value.score(t)[0] for t in texts], dtype="float64")
-        shared.value.forget()
+            yield pd.Series([s for s, _ in shared.value.scores(texts.tolist())], dtype="float64")
+        shared.value.features.forget()
 
     return score(F.coalesce(F.col(text_col), F.lit("")))
 

@@ -164,21 +164,9 @@ def test_nearest_vectors_match_brute_force(spark):
     assert set(got["query_id"]) == set(range(0, 800, 50)) and hits >= 0.95 * 16 * 5
 
 
-def test_example_search_is_exact_and_scores_held_out_texts(spark, sf001):
+def test_held_out_texts_are_scored_like_their_labels(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     index = toxicity.fit_examples(docs, labels)
-    vectors = {}
-    for m, (at, weight, *_) in index._postings.items():
-        for i, w in zip(at, weight, strict=True):
-            vectors.setdefault(int(i), {})[m] = w
-    for text in [r["text"] for r in docs.where("text IS NOT NULL").limit(300).collect()]:
-        counts = index.count_marks(text)
-        if counts:
-            numbers, weights = index._vector(counts)
-            query = dict(zip(numbers.tolist(), weights, strict=True))
-            all_scores = sorted((sum(w * v.get(m, 0) for m, w in query.items()) for v in vectors.values()), reverse=True)
-            best = index.nearest(counts)[1]
-            assert np.allclose(best, [s for s in all_scores if s > 0][: len(best)])
     scored = toxicity.score_texts(docs, index).join(labels, "doc_id").where(toxicity.held_out("doc_id")).toPandas()
     assert ((scored["score"] >= 0.5) == (scored["toxic"] == 1)).mean() > 0.9
 

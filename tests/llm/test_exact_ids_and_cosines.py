@@ -19,7 +19,7 @@ def test_ids_stay_exact(spark, docs):
     index = token_files.write_token_files(docs, path)
     results = [
         sentencepiece_codec.encode_texts(docs), packing.pack_documents(packing.token_lengths(docs)), index, token_files.read_token_files(index, path),
-        toxicity.score_texts(docs, toxicity.ExampleIndex({}, [], 0.0)),
+        toxicity.score_texts(docs, toxicity.ExampleIndex([], [], 0.0)),
     ]
     for result in results:
         assert {r["doc_id"] for r in result.select("doc_id").collect()} == {LARGE, None, 3}
