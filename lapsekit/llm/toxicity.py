@@ -52,6 +52,7 @@ class TextFeatures:
 
     def __init__(self, marks: list[str]):
         self._numbers = {m: i for i, m in enumerate(marks)}
+        self._openings = {m[:3].rstrip(" ") for m in marks}
         self._of_word: dict[str, list[int]] = {}
 
     def forget(self) -> None:
@@ -61,8 +62,8 @@ class TextFeatures:
         """Keys (mark numbers, then hashes of words, all of which have the top bit) and how often each occurs."""
         words = Counter(_words(text.lower()))
         marks: dict[int, int] = {}
-        for word, n in words.items():
-            own = self._of_word.get(word)
+        for word in [w for w in words if w[:3] in self._openings]:  # few words open like a mark
+            own, n = self._of_word.get(word), words[word]
             if own is None:
                 if len(self._of_word) > 200_000:
                     self._of_word.clear()
@@ -164,17 +165,16 @@ class ExampleIndex:
         entries, sizes = _spans(self._entries[numbers], self._entries[numbers + 1])
         if len(entries):
             weights, blocks = np.repeat(weights, sizes), self._blocks[entries]
-            bound = np.bincount(blocks, weights * self._largest[entries])
-            starts = np.arange(0, len(cosines), BLOCK)[: len(bound)]
-            bound += np.maximum.reduceat(cosines[: len(bound) * BLOCK], starts)
+            starts = np.arange(0, len(cosines), BLOCK)
+            bound = np.maximum.reduceat(cosines, starts) + np.bincount(blocks, weights * self._largest[entries], minlength=len(starts))
             near = bound[blocks] >= least() - ROUNDING
             at, sizes = _spans(self._starts[entries[near]], self._starts[entries[near] + 1])
             cosines = cosines + np.bincount(self._at[at], np.repeat(weights[near], sizes) * self._weights[at], minlength=len(cosines))
             cosines[skipped] = 0
-        cosines = np.round(cosines.astype(float), 5)
-        found = np.flatnonzero((cosines > 0) & (cosines >= least()))
-        found = found[np.lexsort((self.ids[found], -cosines[found]))[:k]]
-        return found, cosines[found]
+        found = np.flatnonzero(cosines >= max(least() - ROUNDING, ROUNDING / 4))
+        near_ones = np.round(cosines[found].astype(float), 5)  # so that ties don't depend on the order of additions
+        order = np.lexsort((self.ids[found], -near_ones))[:k]
+        return found[order], near_ones[order]
 
     def votes(self, texts: list[str], without: list[int] | None = None) -> Iterator[tuple[float, list[int]]]:
         """For each text, the share of toxic examples among the nearest, weighted by cosine, and the ids of those that voted."""
