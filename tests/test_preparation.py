@@ -36,6 +36,18 @@ def test_encode_in_code_point_order(spark):
     assert P.apply_dictionaries(unseen, d, ["customer_id"]).first()["customer_id_code"] == 5
 
 
+def test_rows_stream_past_a_large_dictionary_unsorted(spark):
+    texts = F.format_string("C%05d", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    df = spark.range(12_000).select(F.col("id").alias("row_id"), texts.alias("customer_id"))
+    known = spark.range(12_000).select(
+        F.lit("customer_id").alias("column"), F.format_string("C%05d", "id").alias("value"), F.col("id").cast("int").alias("code")
+    )
+    coded = P.apply_dictionaries(df, known, ["customer_id"])
+    assert coded.filter("customer_id_code = int(substring(customer_id, 2, 5))").count() == 12_000
+    plan = coded._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
 def test_mean_fill_and_scaling_by_hand(spark):
     df = spark.createDataFrame([(1, 1.0), (2, 3.0), (3, float("inf")), (4, None)], "row_id long, x double")
     means = P.fit_means(df, ["x"])
