@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsekit.operators.panel import derive_panel
-from lapsekit.operators.skew import NO_SPLIT, SkewSpec
+from lapsekit.operators.skew import NO_SPLIT, SkewSpec, split_hot
 from lapsekit.plans import panel_queries as pq
 from lapsekit.sources.tables import feed
 from tests.helpers import assert_matches_sql, duck, frames_equal
@@ -26,6 +26,8 @@ SPLITS = {
     "one-window": NO_SPLIT,
     # Every customer above 20 rows takes the range-split path, over many small segments.
     "split": SkewSpec(min_hot_rows=20, chunk_rows=16, oversample=2),
+    # As above, and both paths use more partitions than the session has.
+    "many-tasks": SkewSpec(min_hot_rows=20, chunk_rows=16, oversample=2, task_rows=300),
 }
 
 
@@ -39,6 +41,15 @@ def test_panel_matches_reference_sql(spark, request, folder, name):
     assert not problems, "\n".join(problems)
 
 
+def test_tasks_get_no_more_rows_as_the_feed_grows(spark):
+    session = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for customers in (40 * session, 160 * session):
+        rows = spark.range(10 * customers).select((F.col("id") % customers).alias("customer_id"))
+        ordinary = split_hot(rows, "customer_id", SkewSpec(task_rows=100)).ordinary
+        sizes = ordinary.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()
+        assert sizes[0] <= 300
+
+
 def test_registered_feature_job_shape(spark, sf0001):
     df = pq.transaction_level(spark, sf0001)
     assert df.columns == ["row_id", "customer_id", "transaction_level"]
