@@ -7,19 +7,17 @@ from pyspark.sql import functions as F
 
 from lapsekit.operators import explain as X
 from lapsekit.operators import monitoring as MON
-from lapsekit.operators import preparation as P
-from lapsekit.plans.feature_jobs import feature_table
-from lapsekit.schemas import LABEL
+from lapsekit.plans.feature_jobs import churn_feature_build
+from lapsekit.plans.prep_jobs import split_rows
+from lapsekit.session import stored
 from lapsekit.sources.tables import feed
 
 
 def monthly_input_shares(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(bin shares per month, training profile) for the prepared predictors of every dated record."""
-    rows = feed(spark, data_dir)
-    prep = P.encode_and_fill(feature_table(rows))
-    train = P.train_test_split(prep.rows.filter(F.col(LABEL).isNotNull())).filter(~F.col("is_test"))
-    profile = X.quartile_profile(train)
-    months = rows.filter(F.col("date").isNotNull()).select("row_id", F.trunc("date", "month").alias("month"))
+    split, prep = split_rows(churn_feature_build(spark, data_dir))
+    profile = stored(X.quartile_profile(split.filter(~F.col("is_test"))), "profile")
+    months = feed(spark, data_dir).filter(F.col("date").isNotNull()).select("row_id", F.trunc("date", "month").alias("month"))
     dated = prep.rows.join(months, "row_id")
     return MON.bin_shares(dated, profile), profile
 

@@ -5,9 +5,11 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from lapsekit.operators import explain as X
 from lapsekit.operators import preparation as P
 from lapsekit.plans import explain_jobs as XJ
 from lapsekit.plans import prep_jobs as PJ
+from lapsekit.schemas import PREDICTORS
 from tests.helpers import assert_matches_sql
 
 CASES = [
@@ -109,3 +111,27 @@ def test_approx_profile_edges_within_rank_bound(spark, sf0001):
     rebuilt = X.profile_from_edges(train, X.approx_quartile_edges(train))
     got = {(r["feature"], r["bin"]): r["rows"] for r in approx.collect()}
     assert got == {(r["feature"], r["bin"]): r["rows"] for r in rebuilt.collect()}
+
+
+def test_prepared_rows_are_coded_once(spark, capsys):
+    features = spark.range(40).select(
+        F.col("id").alias("row_id"),
+        *[F.concat(F.lit("c"), F.col("id") % 5).alias(c) if c in ("customer_id", "plan_type") else (F.col("id") % 7).cast("double").alias(c) for c in PREDICTORS],
+        (F.col("id") % 2).cast("int").alias("churn"),
+    )
+    rows = P.encode_and_fill(features).rows
+    capsys.readouterr()
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan and "Join" not in plan  # later readers look no texts up again
+    assert {(r["row_id"], r["plan_type"]) for r in rows.collect()} == {(i, float(i % 5)) for i in range(40)}
+
+
+def test_profile_of_known_and_missing_values(spark):
+    rows = spark.createDataFrame([(float(i % 4),) for i in range(40)] + [(None,)], "x double").repartition(3)
+    edges = spark.createDataFrame([("x", [0.0, 2.0])], "feature string, edges array<double>")
+    found = {r["bin"]: r for r in X.profile_from_edges(rows, edges, ["x"]).collect()}
+    assert [(b, found[b]["rows"], found[b]["mean"], found[b]["std"], found[b]["min"], found[b]["max"]) for b in sorted(found)] == [
+        (0, 11, 0.0, 0.0, 0.0, 0.0), (1, 20, 1.5, 0.5, 1.0, 2.0), (2, 10, 3.0, 0.0, 3.0, 3.0)
+    ]
+    assert found[1]["lower"] == 0.0 and found[1]["upper"] == 2.0 and found[2]["upper"] is None and found[0]["freq"] == 11 / 41
